@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickyield.operators.numbering import with_positions
+from clickyield.operators.numbering import Key, with_positions
 from clickyield.schemas import CLICK_COLUMNS
 
 ATTRIBUTED_SOURCES = (2, 5)
@@ -125,7 +125,7 @@ def publisher_leaderboard(attributed: DataFrame) -> DataFrame:
     ).withColumn("rate", F.round(F.col("conversions") / F.col("clicks"), 6))
     ranked = with_positions(
         per_bundle,
-        [F.col("conversions").desc(), F.col("rate").desc(), F.col("media_bundle").asc_nulls_last()],
+        [Key("conversions", False), Key("rate", False), Key("media_bundle", True, nulls_last=True)],
         name="pos",
     )
     return ranked.select(

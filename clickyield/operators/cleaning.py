@@ -49,7 +49,7 @@ def normalise_catalog(catalog: DataFrame) -> DataFrame:
 def category_codes(normalised: DataFrame) -> DataFrame:
     """Zero-based code per category text in order of its first ``seq``."""
     first = normalised.groupBy("category").agg(F.min("seq").alias("_first"))
-    return with_positions(first, [F.col("_first"), F.col("category")], name="category_code").select(
+    return with_positions(first, ["_first", "category"], name="category_code").select(
         "category", F.col("category_code").cast("int").alias("category_code")
     )
 

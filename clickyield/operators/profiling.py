@@ -189,7 +189,7 @@ def traffic_totals(df: DataFrame, label: Column) -> DataFrame:
 def dense_ids(df: DataFrame, key: str, seq: str, name: str = "idx") -> DataFrame:
     """Zero-based ids in order of first appearance, numbered without one big task."""
     first = df.groupBy(key).agg(F.min(seq).alias("_first"))
-    return with_positions(first, [F.col("_first"), F.col(key)], name=name).select(key, name)
+    return with_positions(first, ["_first", key], name=name).select(key, name)
 
 
 def catalog_breakdown(latest: DataFrame) -> DataFrame:

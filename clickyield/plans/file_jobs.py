@@ -16,7 +16,7 @@ from clickyield.operators.numbering import with_positions
 from clickyield.operators.segment import converted, segment_extract as extract_segment
 from clickyield.plans.sqlfrag import CATALOG_CTE, EXPORT_CTE, EXPORT_FIELD_NAMES
 from clickyield.schemas import APP_CATALOG, AD_CLICKS, EXPORT_FIELDS, SEGMENT_FIELDS
-from clickyield.session import scratch_path
+from clickyield.session import materialize, scratch_path
 from clickyield.sources import sinks
 from clickyield.sources.export_text import fill_null_tokens, line_counts, read_delimited, strip_ws
 from clickyield.sources.tables import read_table
@@ -36,9 +36,10 @@ def export_with_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed country segment of the export."""
+    """The typed country segment of the export, written once as a stage table
+    so the profiles and features built on it do not re-parse the export."""
     kept, _ = export_fields(spark, base_dir)
-    return extract_segment(kept)
+    return materialize(extract_segment(kept), "segment")
 
 
 # ---------------------------------------------------------------------------
@@ -193,7 +194,7 @@ def text_file_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cut the raw export into parts of at most 10,240 lines in line order,
     one text file per part, each line written once and unchanged."""
     lines = read_table(spark, base_dir, "click_export").select("line_id", "line")
-    numbered = with_positions(lines, [F.col("line_id")], name="pos")
+    numbered = with_positions(lines, ["line_id"], name="pos")
     parts = numbered.select("line_id", F.floor(F.col("pos") / PART_LINES).cast("int").alias("part"), "line")
     sinks.write_text_parts(parts, scratch_path(spark, "export_parts"), "part", "line_id")
     return parts
