@@ -25,11 +25,12 @@ SUMMARY_DIMENSIONS = ["media_bundle", "model", "app_id"]
 def distinct_clicks(clicks: DataFrame) -> DataFrame:
     """One row per click.
 
-    Rows that share a ``click_id`` are exact copies, so keeping one per key
-    equals a full-row distinct while hashing a single short key; it also
-    leaves the clicks hash-partitioned on ``click_id`` for the join.
+    Rows that share a ``click_id`` are exact copies, so a full-row distinct
+    keeps one per click.  Partitioning on ``click_id`` first lets the
+    distinct run as a hash aggregate inside that exchange and leaves the
+    clicks partitioned for the callback join, so clicks shuffle once.
     """
-    return clicks.dropDuplicates(["click_id"])
+    return clicks.repartition("click_id").distinct()
 
 
 def distinct_callbacks(callbacks: DataFrame) -> DataFrame:

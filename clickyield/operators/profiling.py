@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyield.operators.numbering import with_positions
+from clickyield.session import materialize
 
 
 def unpivot_text(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -40,10 +41,16 @@ def profile_values(
     of distinct values never lands whole in one task.
     """
     long = unpivot_text(df.withColumn("_conv", label.cast("long")), cols, keep=[seq, "_conv"])
-    per_value = long.groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("_conv").alias("conversions"),
-        F.min(seq).alias("_first"),
+    # Three branches read the per-value counts; writing them once avoids three
+    # aggregations of the unpivoted input (column pruning makes the branches
+    # differ, so Spark cannot reuse one exchange for all of them).
+    per_value = materialize(
+        long.groupBy("column_name", "value").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("_conv").alias("conversions"),
+            F.min(seq).alias("_first"),
+        ),
+        "value_counts",
     )
     w = Window.partitionBy("column_name").orderBy("_first", "value")
     top = per_value.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
