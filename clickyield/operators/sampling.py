@@ -74,3 +74,12 @@ def random_split(df: DataFrame, key: str, test: float = 0.1, seed: int = 7) -> D
     return df.select(key).distinct().withColumn(
         "split", F.when(uniform_hash(F.col(key), seed) < F.lit(test), F.lit("test")).otherwise(F.lit("train"))
     )
+
+
+def shuffle_rows(df: DataFrame, key: Column, seed: int = 221, partitions: int | None = None) -> DataFrame:
+    """Rows in a repeatable random order: a hash key ``r`` in [0, 1), range
+    partitions on it and a sort inside each partition (no global sort into
+    one task).  A new seed gives a new order, e.g. one per epoch."""
+    keyed = df.withColumn("r", uniform_hash(key, seed))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keyed.repartitionByRange(n, "r").sortWithinPartitions("r")

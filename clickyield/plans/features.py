@@ -219,24 +219,50 @@ WHERE NOT EXISTS (SELECT 1 FROM cat_latest c WHERE c.plat = a.app_platform AND c
 
 
 def build_feature_table(
-    segment: DataFrame, catalog: DataFrame, ranks: DataFrame, n_codes: DataFrame, targets=None
+    segment: DataFrame,
+    catalog: DataFrame,
+    ranks: DataFrame,
+    n_codes: DataFrame,
+    targets=None,
+    rows: DataFrame | None = None,
+    defaults: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per segment click on a target day: ``line_id``, ``ymd`` and the
-    60 features (label, click fields, app and publisher-app lookups, device
-    history and the 42 trailing statistics)."""
-    targets = targets or history.latest_days(segment, 2)
+    """One row per click on a target day: ``line_id``, ``ymd`` and the 60
+    features (label, click fields, app and publisher-app lookups, device
+    history and the 42 trailing statistics).
+
+    Statistics and histories come from ``segment``; by default the rows are
+    the segment's own clicks on the two latest days.  For scoring, ``rows``
+    are candidate clicks and ``defaults`` the training lookup defaults.
+    """
     label = converted()
+    if rows is None:
+        targets = targets or history.latest_days(segment, 2)
+        rows = segment.where(F.col("ymd").isin(*[F.lit(t).cast("date") for t in targets]))
+    else:
+        targets = targets or [r[0] for r in rows.select("ymd").distinct().collect()]
     stats = history.trailing_stats(history.daily_dimension_counts(segment, STAT_DIMENSIONS, label), targets)
     hist = history.device_history(segment, targets, label)
-    rows = segment.where(F.col("ymd").isin(*[F.lit(t).cast("date") for t in targets]))
     rows = enrichment.lookup_rank(rows, ranks, RANK_ROLES)
-    rows = enrichment.lookup_app(rows, catalog, APP_ROLES, app_defaults(segment, catalog, n_codes))
+    rows = enrichment.lookup_app(rows, catalog, APP_ROLES, defaults if defaults is not None else app_defaults(segment, catalog, n_codes))
     rows = enrichment.attach_device_history(rows, hist, catalog)
     rows = enrichment.attach_trailing_stats(rows, stats)
     rows = rows.withColumn("convert", label.cast("int")).withColumnRenamed("app_platform", "app_plat")
     return rows.select("line_id", "ymd", *enrichment.FEATURE_COLUMNS)
 
 
+def build_scoring_table(
+    candidates: DataFrame, segment: DataFrame, catalog: DataFrame, ranks: DataFrame, n_codes: DataFrame
+) -> DataFrame:
+    """Feature rows for unlabelled candidate clicks (the 13 click fields plus
+    an id): label 0, device history and statistics from ``segment`` on each
+    candidate's day, and lookup defaults from the training extract."""
+    rows = candidates.withColumn("install_conversion", F.lit(0)).withColumn("event_conversion", F.lit(0))
+    return build_feature_table(
+        segment, catalog, ranks, n_codes, rows=rows, defaults=app_defaults(segment, catalog, n_codes)
+    )
+
+
 def click_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 60-column feature row of every segment click on the two latest days."""
     seg = segment_rows(spark, base_dir)

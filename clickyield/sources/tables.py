@@ -44,3 +44,24 @@ def latest_day(df: DataFrame, col: str = "ymd") -> dt.date | None:
 
 def earliest_day(df: DataFrame, col: str = "ymd") -> dt.date | None:
     return df.agg(F.min(col)).first()[0]
+
+
+def read_numeric_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headerless numeric CSV: the first column is the row id, the last the
+    0/1 label, the ones between the features; blank cells become 0.
+
+    The text is split by hand so every line keeps its own width and no
+    reader mode drops lines depending on the selected columns.
+    """
+    lines = spark.read.text(path).where(F.length(F.trim("value")) > 0)
+    cells = F.split(F.col("value"), ",", -1)
+    n = F.size(cells)
+
+    def num(c):
+        return F.coalesce(F.trim(c).try_cast("double"), F.lit(0.0))
+
+    return lines.select(
+        F.trim(cells[0]).try_cast("long").alias("row_id"),
+        F.transform(F.slice(cells, 2, n - 2), num).alias("features"),
+        num(F.element_at(cells, -1)).cast("int").alias("label"),
+    )

@@ -128,3 +128,21 @@ def test_enrichment_keeps_row_count(spark):
     enriched = affinity_jobs.sample_enrichment(spark, base)
     assert enriched.count() == filtered.count()
     assert enriched.where("app_rank = 0").count() == 0
+
+
+def test_numeric_csv_round_trip(spark, tmp_path):
+    rows = [(1, [1.5, None, 3.0], 1), (2, [0.0, 2.0, None], 0)]
+    lines = ["1,1.5,,3.0,1", "2,0.0,2.0,,0", ""]
+    path = tmp_path / "numeric.csv"
+    path.write_text("\n".join(lines), encoding="utf-8")
+    from clickyield.sources.tables import read_numeric_csv
+
+    got = {r.row_id: (r.features, r.label) for r in read_numeric_csv(spark, str(path)).collect()}
+    assert got == {i: ([v or 0.0 for v in f], y) for i, f, y in rows}
+
+
+def test_shuffle_rows_is_repeatable_and_complete(spark):
+    df = spark.range(0, 1000)
+    a = [r.id for r in sampling.shuffle_rows(df, F.col("id").cast("string")).collect()]
+    b = [r.id for r in sampling.shuffle_rows(df.repartition(3), F.col("id").cast("string")).collect()]
+    assert a == b and sorted(a) == list(range(1000)) and a != list(range(1000))
