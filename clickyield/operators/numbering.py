@@ -21,6 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_PER_BUCKET = 40
+# Buckets are sized to about this many rows (one task sorts one bucket), and
+# their number is capped so the bucket expression stays a small search tree.
+ROWS_PER_BUCKET = 5_000_000
+MAX_BUCKETS = 4096
 
 
 class Key:
@@ -106,14 +110,14 @@ def _bucket_expr(keys: list[Key], bounds: list[tuple]) -> Column:
     return search(0, len(bounds))
 
 
-def _bounds(df: DataFrame, keys: list[Key], buckets: int) -> list[tuple]:
-    """At most ``buckets - 1`` distinct bound keys from a sample of bounded size;
-    only that sample reaches the driver."""
-    if buckets <= 1:
-        return []
+def _bounds(df: DataFrame, keys: list[Key], min_buckets: int) -> list[tuple]:
+    """Up to ``buckets - 1`` distinct bound keys from a sample of bounded size;
+    only that sample reaches the driver.  The bucket count grows with the row
+    count so one bucket stays a task-sized group."""
     names = [k.name for k in keys]
     total = df.count()
-    if total == 0:
+    buckets = min(MAX_BUCKETS, max(min_buckets, -(-total // ROWS_PER_BUCKET)))
+    if buckets <= 1 or total == 0:
         return []
     want = buckets * SAMPLE_PER_BUCKET
     keyed = df.select(*names)
