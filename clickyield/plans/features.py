@@ -37,9 +37,7 @@ def catalog_and_ranks(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Da
     raw = read_table(spark, base_dir, "app_catalog")
     catalog = cleaning.catalog_latest(raw)
     ranks = cleaning.rank_latest(read_table(spark, base_dir, "app_ranks"))
-    n_codes = cleaning.category_codes(cleaning.normalise_catalog(raw)).agg(
-        F.count(F.lit(1)).cast("int").alias("_d_bundle")
-    )
+    n_codes = cleaning.normalise_catalog(raw).agg(F.countDistinct("category").cast("int").alias("_d_bundle"))
     return catalog, ranks, n_codes
 
 
