@@ -1,6 +1,6 @@
-"""Shared fragments of the DuckDB reference SQL that checks the jobs.
+"""Shared fragments of the DuckDB SQL that checks the jobs.
 
-The reference SQL states what a job returns in plain SQL over the raw tables
+The check SQL states what a job returns in plain SQL over the raw tables
 (registered as views under their table names); tests run it in DuckDB and
 compare it with the Spark result.
 """
