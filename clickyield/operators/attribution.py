@@ -30,7 +30,7 @@ def distinct_clicks(clicks: DataFrame) -> DataFrame:
     distinct run as a hash aggregate inside that exchange and leaves the
     clicks partitioned for the callback join, so clicks shuffle once.
     """
-    return clicks.repartition("click_id").distinct()
+    return clicks.repartition("click_id").dropDuplicates(["click_id"])
 
 
 def distinct_callbacks(callbacks: DataFrame) -> DataFrame:

@@ -9,17 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str], writers_per_partition: int | None = None) -> None:
     """Rewrite only the partitions present in ``df`` and leave the others.
 
     Spark stages the files and swaps the touched partitions at job commit,
-    so rerunning a day (or restarting after a stop) is idempotent.  The
-    rebalance lets adaptive execution size the files per partition: small
-    partitions are merged and a hot one is split, instead of every task
-    writing a small file into every partition.
+    so rerunning a day (or restarting after a stop) is idempotent.
+
+    Rows are hash-partitioned on the partition keys plus a spread column, so
+    each output partition is written by ``writers_per_partition`` tasks (one
+    file each) instead of every task writing a small file into every
+    partition.  By default the spread follows the shuffle-partition count
+    (one writer per 256 shuffle partitions), which a cluster sizes to its
+    data: a large run splits each hour over many writers, a small one keeps
+    one writer per partition.
     """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = writers_per_partition or max(1, tasks // 256)
+    by = [F.col(k) for k in keys]
+    if spread > 1:
+        by.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
     (
-        df.hint("rebalance", *keys)
+        df.repartition(tasks, *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
