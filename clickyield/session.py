@@ -39,11 +39,18 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jsc_dir.isDefined():
-        return jsc_dir.get().rstrip("/")
+    try:
+        jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if jsc_dir.isDefined():
+            return jsc_dir.get().rstrip("/")
+    except AttributeError:
+        # A remote (Connect) session has no local context; use the conf only.
+        pass
     local = tempfile.mkdtemp(prefix="clickyield-")
-    spark.sparkContext.setCheckpointDir(local)
+    try:
+        spark.sparkContext.setCheckpointDir(local)
+    except AttributeError:
+        pass
     spark.conf.set("spark.checkpoint.dir", local)
     return local
 
