@@ -146,6 +146,16 @@ def with_buckets(df: DataFrame, order: Sequence[Key | str], buckets: int | None
     return df.withColumn("_bucket", _bucket_expr(keys, bounds)), keys
 
 
+def bucket_column(df: DataFrame, order: Sequence[Key | str], buckets: int | None = None) -> Column:
+    """The ordered bucket of a sort key, as an expression for any table that has the key's columns.
+
+    Only the key columns of ``df`` are read, so the bounds of a wide table can
+    be found without moving its other columns.
+    """
+    keys = _keys(order)
+    return _bucket_expr(keys, _bounds(df.select(*[k.name for k in keys]), keys, _bucket_count(df, buckets)))
+
+
 def with_positions(
     df: DataFrame, order: Sequence[Key | str], name: str = "pos", buckets: int | None = None
 ) -> DataFrame:

@@ -33,26 +33,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset
-    (a local run or a test) a fresh folder is made and registered.
+    It is the cluster's ``spark.checkpoint.dir``, or else the folder given to
+    ``setCheckpointDir``.  A session on one machine that has neither gets a
+    fresh local folder; on a cluster executors could not share it, so there
+    the setting is required.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    try:
-        jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jsc_dir.isDefined():
-            return jsc_dir.get().rstrip("/")
-    except AttributeError:
-        # A remote (Connect) session has no local context; use the conf only.
-        pass
-    local = tempfile.mkdtemp(prefix="clickyield-")
-    try:
-        spark.sparkContext.setCheckpointDir(local)
-    except AttributeError:
-        pass
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    context = spark.sparkContext
+    registered = context._jsc.sc().getCheckpointDir()
+    if registered.isDefined():
+        return registered.get().rstrip("/")
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickyield-"))
+    return context._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
