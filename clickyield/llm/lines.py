@@ -43,7 +43,8 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
         .groupBy("_row")
         .agg(F.collect_set(F.struct("start", "end")).alias("_lines"))
     )
-    cleaned = keyed.join(materialize(covered, "covered-lines"), "_row", "left").withColumn("_lines", _without_covered("text", "_lines"))
+    # The covered lines grow with the corpus, so they are never broadcast.
+    cleaned = keyed.join(materialize(covered, "covered-lines").hint("shuffle_hash"), "_row", "left").withColumn("_lines", _without_covered("text", "_lines"))
     return cleaned.withColumns({"text": F.col("_lines.text"), "n_lines": F.col("_lines.n_lines"), "n_removed": F.col("_lines.n_removed")}).drop(
         "_row", "_lines"
     )

@@ -9,7 +9,7 @@ from clickyield.llm.text import word_count
 from clickyield.session import materialize
 
 DRAW_BITS = 63
-BIN_BITS = 16
+BIN_BITS = 12
 
 
 def mix_sources(

@@ -111,7 +111,8 @@ def _confirmed(docs: DataFrame, members: DataFrame, percent: int, block_shingles
     )
     # One row per document, so that its text is joined and cut into shingles once.
     wanted = tasks.groupBy("doc_id", "set_key").agg(F.collect_list(F.struct("root", "i", "j")).alias("tasks"))
-    texts = docs.select("doc_id", "text").join(materialize(wanted, "wanted"), "doc_id")
+    # The wanted rows grow with the corpus, so they are never broadcast.
+    texts = docs.select("doc_id", "text").join(materialize(wanted, "wanted").hint("shuffle_hash"), "doc_id")
     sets = texts.select("set_key", "tasks", _shingle_bytes("text", "set_key").alias("items")).where("items is not null")
     grouped = sets.select("set_key", "items", F.explode("tasks").alias("t")).select("t.*", "set_key", "items")
     links = (

@@ -92,8 +92,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     seeds = materialize(keyed.select("_row", F.inline(_seeds("text"))), "seeds")
     again = materialize(seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"), "repeated-seeds")
     places = materialize(seeds.join(again, "seed").groupBy("_row").agg(F.collect_set("at").alias("_places")), "places")
+    # The places grow with the corpus, so they are never broadcast.
     suffixes = materialize(
-        keyed.join(places, "_row").select("doc_id", "_row", F.inline(_suffixes("text", "_places"))), "suffixes"
+        keyed.join(places.hint("shuffle_hash"), "_row").select("doc_id", "_row", F.inline(_suffixes("text", "_places"))), "suffixes"
     )
     beside = with_neighbours(
         suffixes, "suffix", before={"b_suffix": "suffix", "b_id": "doc_id"}, after={"a_suffix": "suffix", "a_id": "doc_id"}
