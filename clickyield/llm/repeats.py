@@ -65,8 +65,8 @@ def _suffixes(texts: pd.Series, places: pd.Series) -> pd.Series:
 @batch_function("before int, after int")
 def _common(one: pd.Series, other: pd.Series) -> pd.DataFrame:
     """Words that two suffixes share from their places on, and before them; 0 without a common seed."""
-    none = bytes(4 * (MIN_WORDS + SIDE))
-    table = lambda s: np.frombuffer(b"".join(none if x is None else x for x in s), ">u4").reshape(-1, MIN_WORDS + SIDE)
+    size = 4 * (MIN_WORDS + SIDE)
+    table = lambda s: np.frombuffer(b"".join(bytes(size) if x is None else x[:size] for x in s), ">u4").reshape(-1, size // 4)
     a, b = table(one), table(other)
     same = (a == b) & (a != 0)
     run = lambda part: np.cumprod(part, axis=1, dtype=np.int32).sum(axis=1)
@@ -94,7 +94,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     places = materialize(seeds.join(again, "seed").groupBy("_row").agg(F.collect_set("at").alias("_places")), "places")
     # The places grow with the corpus, so they are never broadcast.
     suffixes = materialize(
-        keyed.join(places.hint("shuffle_hash"), "_row").select("doc_id", "_row", F.inline(_suffixes("text", "_places"))), "suffixes"
+        keyed.join(places.hint("shuffle_hash"), "_row")
+        .select("doc_id", "_row", F.inline(_suffixes("text", "_places")))
+        # The row at the end tells equal suffixes apart, so that many of them can be dealt out.
+        .withColumn("suffix", F.concat("suffix", F.unhex(F.lpad(F.hex("_row"), 16, "0")))),
+        "suffixes",
     )
     beside = with_neighbours(
         suffixes, "suffix", before={"b_suffix": "suffix", "b_id": "doc_id"}, after={"a_suffix": "suffix", "a_id": "doc_id"}
