@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,8 +20,13 @@ SAMPLE = 256
 BLOCK_IDS = 2_000_000
 # Distinct words handed to the tokenizer at once.
 WORDS_AT_ONCE = 20_000
+# Words whose ids an encoder remembers (about 100 MB).
+KNOWN_WORDS = 600_000
 # A character that is no white space in any sense, and the space after it.
 WORD_END = r"([^\s\p{Z}\x0b\x{85}\x1c-\x1f]) "
+# Letters that every version of Unicode knows as such, and marks that are none.
+LATIN = "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+PLAIN = re.compile(rf"([A-Za-z{LATIN}]+)([.,;:!?]*)")
 SCHEMA = "block string, first_doc long, part int, doc_ids array<string>, n_ids long, width int, ids binary, low_bits int, low binary, high binary, samples binary"
 
 
@@ -83,6 +91,11 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         n = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if n <= 1 << 16 else "<u4")
+        self.known: dict[str, bytes] = {}
+        # How the model writes a space and letters outside ASCII.
+        written = lambda text: "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        self.space = written(" ")
+        self.letters = {ord(c): written(c) for c in LATIN}
         self.bytes_of = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(n)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,27 +114,61 @@ class TextEncoder:
         heads = [whole.pop(0) if m else h for m, h in zip(marked, heads)]
         distinct = {h: len(pieces.dictionary) + i for i, h in enumerate(dict.fromkeys(heads))}
         index[first] = [distinct[h] for h in heads]
-        inner, sizes = self._encode_words(pieces.dictionary)
+        inner, starts, ends = self._encode_words(pieces.dictionary)
         own = [e.ids for e in self.tokenizer.encode_batch(list(distinct), add_special_tokens=False)]
         pool = np.concatenate([inner, *(np.array(x, self.dtype) for x in own)])
-        sizes = np.concatenate([sizes, np.array([len(x) for x in own], np.int64)])
-        starts = np.cumsum(sizes) - sizes
+        sizes = np.concatenate([ends - starts, np.array([len(x) for x in own], np.int64)])
+        starts = np.concatenate([starts, len(inner) + np.cumsum([0, *map(len, own)])[:-1]])
         length = sizes[index]
         ends = np.cumsum(length)
         ids = pool[np.repeat(starts[index] - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)]
         return ids, np.add.reduceat(length, first) if len(first) else np.zeros(0, np.int64)
 
-    def _encode_words(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each word with a space before it, and their numbers."""
-        ids, sizes = [np.zeros(0, self.dtype)], [np.zeros(0, np.int64)]
-        lengths = pc.binary_length(distinct).to_numpy() + 1
-        for at in range(0, len(distinct), WORDS_AT_ONCE):
-            joined = " " + " ".join(distinct[at : at + WORDS_AT_ONCE].to_pylist())
-            found = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.dtype)
-            ends = np.searchsorted(np.cumsum(self.bytes_of[found]), np.cumsum(lengths[at : at + WORDS_AT_ONCE])) + 1
-            ids.append(found)
-            sizes.append(np.diff(ends, prepend=0))
-        return np.concatenate(ids), np.concatenate(sizes)
+    def _encode_words(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words with a space before them, and where each word's ids start and end.
+
+        Letters, and marks behind them, are parts of their own to the tokenizer,
+        so words of that form go straight to its model; the others take the
+        whole way.
+        """
+        words = distinct.to_pylist()
+        starts, ends = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        ids, bounds, plain, others = bytearray(), array("q", [0]), array("q"), array("q")
+        for i, word in enumerate(words):
+            parts = PLAIN.fullmatch(word)
+            if parts is None:
+                others.append(i)
+                continue
+            letters, marks = parts.groups()
+            ids += self.known.get(letters) or self._model_ids(letters, self.space)
+            if marks:
+                ids += self.known.get(marks) or self._model_ids(marks, "")
+            bounds.append(len(ids))
+            plain.append(i)
+        size = self.dtype.itemsize
+        starts[plain], ends[plain] = np.array(bounds[:-1]) // size, np.array(bounds[1:]) // size
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            some = others[at : at + WORDS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([" " + " ".join(words[i] for i in some)], add_special_tokens=False)[0].ids
+            lengths = [len(words[i].encode()) + 1 for i in some]
+            cuts = np.searchsorted(np.cumsum(self.bytes_of[found]), np.cumsum(lengths)) + 1
+            starts[some], ends[some] = len(ids) // size + np.r_[0, cuts[:-1]], len(ids) // size + cuts
+            ids += np.array(found, self.dtype).tobytes()
+        return np.frombuffer(bytes(ids), self.dtype), starts, ends
+
+    def _model_ids(self, part: str, before: str) -> bytes:
+        """Ids of letters or of marks, remembered for later texts while there is room."""
+        written = part if part.isascii() else part.translate(self.letters)
+        out = np.array([t.id for t in self.tokenizer.model.tokenize(before + written)], self.dtype).tobytes()
+        if len(self.known) < KNOWN_WORDS:
+            self.known[part] = out
+        return out
+
+
+@lru_cache(1)
+def _encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, with the words it knows."""
+    return TextEncoder(definition)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0) -> None:
@@ -138,7 +185,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(definition.value)
+        encoder = _encoder(definition.value)
         names: list[str | None] = []
         parts: list[np.ndarray] = []
         ends: list[int] = []
