@@ -18,10 +18,10 @@ STATES = 8
 OWN_SYMBOLS, ENDINGS = 8192, 2048
 END = OWN_SYMBOLS + ENDINGS
 # Words whose counts travel with the tasks; the others' are joined.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 17
 # Training cuts long documents here, which bounds the memory of the backward pass.
 SEGMENT = 512
-WARM_UP_DOCUMENTS, WARM_UP_ROUNDS, ROUNDS = 2000, 12, 2
+WARM_UP_DOCUMENTS, WARM_UP_ROUNDS, ROUNDS = 1000, 12, 2
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -72,7 +72,11 @@ def count_words(training: DataFrame) -> tuple[DataFrame, Vocabulary]:
     counts = materialize(found.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
     documents = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    # The least count, in steps of a fifth, that at most FREQUENT words reach.
+    steps = sorted({int(1.2**i) for i in range(220)})
+    reached = counts.agg(*[F.count_if(F.col("n") >= n) for n in steps]).first()
+    least = next(n for n, found in zip(steps, reached) if found <= FREQUENT)
+    top = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     own = np.where(np.arange(len(top)) < OWN_SYMBOLS, np.arange(len(top)), -1)
     order = np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))
     mass = np.ones(ENDINGS)
@@ -136,23 +140,26 @@ def expected_counts(model: Model, symbols: np.ndarray, starts: np.ndarray, lengt
         scales.append(now.sum(axis=1, keepdims=True))
         states.append(now / scales[-1])
     move, emit = np.zeros_like(model.move), np.zeros_like(model.emit)
-    later = np.ones((0, STATES))
+    later, shares, order_of = np.ones((0, STATES)), [], []
     for step in range(len(running) - 1, -1, -1):
         n, after = running[step], len(later)
         back = np.ones((n, STATES))
         if after:
-            ahead = seen[step + 1] * later / scales[step + 1]
+            ahead = seen.pop() * later / scales.pop()
             move += states[step][:after].T @ ahead
             back[:after] = ahead @ model.move.T
-        share = states[step] * back
-        seen[step] = seen[step] if step else seen[step]
-        states[step], later = states[step], back
-        np.add.at(emit, symbols[begin[:n] + step], share)
-    return share.sum(axis=0) if len(running) else np.zeros(STATES), move * model.move, emit
+        shares.append(states.pop() * back)
+        order_of.append(symbols[begin[:n] + step])
+        later = back
+    if shares:
+        share, seen_at = np.concatenate(shares), np.concatenate(order_of)
+        for state in range(STATES):
+            emit[:, state] = np.bincount(seen_at, share[:, state], minlength=len(emit))
+    return shares[-1].sum(axis=0) if shares else np.zeros(STATES), move * model.move, emit
 
 
-def _sequences(texts: pd.Series, vocabulary: Vocabulary) -> list[np.ndarray]:
-    return [np.append(vocabulary.look_up(words(text, lower=True))[2], END) for text in texts]
+def _sequences(encoded: pd.Series) -> list[np.ndarray]:
+    return [np.frombuffer(symbols, "<u2") for symbols in encoded]
 
 
 def _segments(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,18 +169,18 @@ def _segments(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.n
     return np.concatenate(sequences), starts, np.diff(starts, append=ends[-1])
 
 
-def train(training: DataFrame, vocabulary: Vocabulary, seed: int = 7) -> Model:
+def train(training: DataFrame, seed: int = 7) -> Model:
     """Fit the model by Baum-Welch: a warm-up on a sample, then passes over all training documents.
 
-    The warm-up takes at most ``WARM_UP_DOCUMENTS`` documents, by a hash of their
-    rows, and the first ``SEGMENT`` words of each, and only finds a starting
+    ``training`` has ``row, symbols``, the latter as 16-bit integers.  The warm-up
+    takes at most ``WARM_UP_DOCUMENTS`` documents, by their row keys, and the first ``SEGMENT`` words of each, and only finds a starting
     point.  In each pass, tasks sum expected counts over their documents, and
     Spark adds them up by symbol, so what reaches the driver has a fixed size.
     """
-    sample = training.select(F.substring("text", 1, 8 * SEGMENT).alias("text"), row_key().alias("k")).orderBy("k").limit(WARM_UP_DOCUMENTS).toPandas()
+    sample = training.select("row", F.substring("symbols", 1, 2 * SEGMENT).alias("symbols")).orderBy("row").limit(WARM_UP_DOCUMENTS).toPandas()
     if not len(sample):
         return Model.of(np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((END + 1, STATES)))
-    sequences = [s[:SEGMENT] for s in _sequences(sample["text"], vocabulary)]
+    sequences = _sequences(sample["symbols"])
     batch = _segments(sequences)
     emit = np.zeros((END + 1, STATES))
     rng = np.random.default_rng(seed)
@@ -184,20 +191,19 @@ def train(training: DataFrame, vocabulary: Vocabulary, seed: int = 7) -> Model:
         model = Model.of(*expected_counts(model, *batch))
 
     for _ in range(ROUNDS):
-        now = training.sparkSession.sparkContext.broadcast((model, vocabulary))
+        now = training.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pd.DataFrame], now=now) -> Iterator[pd.DataFrame]:
-            current, known = now.value
             sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((END + 1, STATES))]
             for rows in batches:
                 for at in range(0, len(rows), 500):
-                    part = expected_counts(current, *_segments(_sequences(rows["text"].iloc[at : at + 500], known)))
+                    part = expected_counts(now.value, *_segments(_sequences(rows["symbols"].iloc[at : at + 500])))
                     sums = [a + b for a, b in zip(sums, part)]
             table = np.vstack([sums[2], sums[1], sums[0]])
             used = np.flatnonzero(table.sum(axis=1))
             yield pd.DataFrame({"row": used, **{f"s{i}": table[used, i] for i in range(STATES)}})
 
-        found = training.select("text").mapInPandas(expect, "row int, " + ", ".join(f"s{i} double" for i in range(STATES)))
+        found = training.select("symbols").mapInPandas(expect, "row int, " + ", ".join(f"s{i} double" for i in range(STATES)))
         total = found.groupBy("row").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(STATES)]).toPandas()
         table = np.zeros((END + 2 + STATES, STATES))
         table[total["row"].to_numpy(np.int64)] = total.drop(columns="row").to_numpy()
@@ -219,38 +225,45 @@ def score_texts(docs: DataFrame) -> DataFrame:
     that repeat doc_id and text each get a row, with equal scores.
     """
     docs = docs.select("doc_id", "text")
-    training = docs.where(~held_out())
-    counts, vocabulary = count_words(training)
-    shared = docs.sparkSession.sparkContext.broadcast((train(training, vocabulary), vocabulary))
-
-    @F.pandas_udf("n_tokens long, n_known long, frequent double, own double, model double, rare array<long>")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        model, known = shared.value
-        out, sequences = [], []
-        end = np.log10(known.documents + 1)
+    counts, vocabulary = count_words(docs.where(~held_out()))
+    known = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.pandas_udf("n_tokens long, n_known long, frequent double, own double, symbols binary, rare array<long>")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        out = []
         for text in texts:
-            hashes, n, symbols = known.look_up(words(text, lower=True))
-            common, rare = n >= 0, symbols >= OWN_SYMBOLS
+            hashes, n, symbols = known.value.look_up(words(text, lower=True))
+            common, shared = n >= 0, symbols >= OWN_SYMBOLS
             logs = np.log10(np.where(common, n, 0) + 1.0)
-            inside = logs[rare].sum() - known.ending_mass[symbols[rare] - OWN_SYMBOLS].sum()
-            out.append((len(n) + 1, common.sum() + (known.documents > 0), logs.sum() + end, inside, 0.0, hashes[~common].view(np.int64)))
-            sequences.append(np.append(symbols, END))
-        table = pd.DataFrame(out, columns=["n_tokens", "n_known", "frequent", "own", "model", "rare"])
-        if sequences:
-            lengths = np.array([len(s) for s in sequences])
-            table["model"] = log_likelihood(model, np.concatenate(sequences), np.cumsum(lengths) - lengths, lengths)
-        return table
-
-    scored = materialize(docs.select("doc_id", row_key().alias("row"), score("text").alias("s")).select("doc_id", "row", "s.*"), "scores")
-    rare = scored.where(F.size("rare") > 0).dropDuplicates(["row"]).select("row", F.explode("rare").alias("word"))
-    joined = rare.join(counts.select("word", "n"), "word").groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.count("n").alias("seen"))
-    logs = F.coalesce("logs", F.lit(0.0))
-    return scored.drop("rare").join(joined, "row", "left").select(
+            inside = logs[shared].sum() - known.value.ending_mass[symbols[shared] - OWN_SYMBOLS].sum()
+            ends = known.value.documents
+            counted = (len(n) + 1, common.sum() + (ends > 0), logs.sum() + np.log10(ends + 1), inside)
+            out.append((*counted, np.append(symbols, END).astype("<u2").tobytes(), hashes[~common].view(np.int64)))
+        return pd.DataFrame(out, columns=["n_tokens", "n_known", "frequent", "own", "symbols", "rare"])
+
+    encoded = materialize(docs.select("doc_id", row_key().alias("row"), encode("text").alias("s")).select("doc_id", "row", "s.*"), "symbols")
+    model = docs.sparkSession.sparkContext.broadcast(train(encoded.where(~held_out()).select("row", "symbols")))
+
+    @F.pandas_udf("double")
+    def likelihood(encoded: pd.Series) -> pd.Series:
+        lengths = encoded.map(len).to_numpy(np.int64) // 2
+        if not len(lengths):
+            return pd.Series([], dtype="float64")
+        return pd.Series(log_likelihood(model.value, np.frombuffer(b"".join(encoded), "<u2"), np.cumsum(lengths) - lengths, lengths))
+
+    rare = encoded.where(F.size("rare") > 0).select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
+    # Repeated rows have the same words, so means over copies of a row are sums over one.
+    logs = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.count("n").alias("seen"))
+    copies = encoded.where(F.size("rare") > 0).groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
+    logs = logs.join(copies, "row").select("row", (F.col("logs") / F.col("copies")).alias("logs"), (F.col("seen") / F.col("copies")).cast("long").alias("seen"))
+    rest = F.coalesce("logs", F.lit(0.0))
+    scored = encoded.withColumn("model", likelihood("symbols")).drop("rare", "symbols")
+    return scored.join(logs, "row", "left").select(
         "doc_id",
         held_out().alias("held_out"),
         "n_tokens",
         (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-        (F.col("frequent") + logs - F.col("n_tokens") * float(np.log10(vocabulary.total + vocabulary.distinct + 1))).alias("base_score"),
-        (F.col("model") + F.col("own") + logs).alias("score"),
+        (F.col("frequent") + rest - F.col("n_tokens") * float(np.log10(vocabulary.total + vocabulary.distinct + 1))).alias("base_score"),
+        (F.col("model") + F.col("own") + rest).alias("score"),
     )
