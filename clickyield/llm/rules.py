@@ -122,8 +122,10 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, min_
     sample = labels.where("doc_id is not null and quality is not null").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_labels)
     sample = sample.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("_counts", text_counts("text"))
-    table = labelled.where("_counts.n_words > 0").select("doc_id", F.col("quality").cast("int").alias("quality"), *features("_counts")).toPandas()
-    return learn(table.sort_values("doc_id"), table.sort_values("doc_id")["quality"].to_numpy() == 0, min_precision, seed)
+    table = labelled.select("doc_id", F.col("_counts.n_words"), F.col("quality").cast("int").alias("quality"), *features("_counts")).toPandas()
+    # Filtered here: Spark would count the words of all documents to filter before the join.
+    table = table[table["n_words"] > 0].sort_values("doc_id")
+    return learn(table, table["quality"].to_numpy() == 0, min_precision, seed)
 
 
 def learn(table: pd.DataFrame, target: np.ndarray, min_precision: float = 0.97, seed: int = 5) -> list[Rule]:
