@@ -370,9 +370,8 @@ def _train_round(shards: Shards, blob: bytes, kind: str, epoch: int, trainable:
         order = rng.permutation(n)
         total = 0.0
         steps = 0
-        # Mini-batches of 50; the last partial batch is dropped, as in the original trainer.
-        for s in range(0, n - BATCH + 1 if n >= BATCH else 0, BATCH):
-            idx = order[s : s + BATCH]
+        # Batches of about 50, of even sizes, so that every row counts in every round.
+        for idx in np.array_split(order, -(-n // BATCH)) if n else []:
             if kind == "reconstruct":
                 loss, g = autoencoder_step(p, x[idx])
             elif kind == "supervised":

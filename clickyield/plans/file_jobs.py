@@ -91,7 +91,7 @@ def write_segment_csv(segment: DataFrame, path: str) -> None:
 
 def read_segment_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(SEGMENT_SCHEMA.fields + [T.StructField("ymd", T.DateType())])
-    df = spark.read.schema(schema).option("header", "false").csv(path)
+    df = spark.read.schema(schema).option("header", "false").option("lineSep", "\n").csv(path)
     # Text fields of the extract are never NULL; CSV reads an empty field as NULL.
     text = {"country", "brand", "model", "app_id", "device_id", "os_version", "media_bundle"}
     return df.select(

@@ -47,6 +47,10 @@ def read_stream(spark: SparkSession, folder: str, schema, name_glob: str | None
     return reader.parquet(folder)
 
 
+# A day's rows may arrive in several files, also after files of the next day.
+FILE_DELAY = "1 day"
+
+
 def attributed_stream(clicks: DataFrame, callbacks: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """The streaming left outer join of clicks and callbacks."""
     sources = list(ATTRIBUTED_SOURCES)
@@ -54,13 +58,13 @@ def attributed_stream(clicks: DataFrame, callbacks: DataFrame, horizon: int = HO
         clicks.where(F.col("source").isin(sources))
         .select(*[F.col(x) for x in ("click_id", "source", "media_bundle", "app_id", "device_id", "ymd", "h")])
         .withColumn("click_time", F.col("ymd").cast("timestamp"))
-        .withWatermark("click_time", "0 seconds")
+        .withWatermark("click_time", FILE_DELAY)
         .dropDuplicatesWithinWatermark(["click_id"])
     )
     b = (
         callbacks.where(F.col("click_source").isin(sources))
         .withColumn("cb_time", F.col("ymd").cast("timestamp"))
-        .withWatermark("cb_time", "0 seconds")
+        .withWatermark("cb_time", FILE_DELAY)
         .dropDuplicatesWithinWatermark([f.name for f in AD_CALLBACKS.fields])
         .select(
             F.col("click_id").alias("cb_click_id"),
