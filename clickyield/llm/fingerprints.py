@@ -19,6 +19,7 @@ NEAR = 16  # a feature is the rarest window among this many on either side
 FILTER_BITS, BITS_PER_FEATURE, FEATURES_PER_FILTER = 2048, 5, 160
 # c * log2(c) in whole steps, so that running sums are exact
 _TERMS = np.array([0] + [round(c * np.log2(c) * 4096) for c in range(1, WIDTH + 1)], np.int64)
+_GAINS = np.diff(_TERMS)  # by one more of the same byte
 _TOP = WIDTH * int(np.log2(WIDTH)) * 4096
 
 
@@ -33,9 +34,8 @@ def entropies(data: bytes) -> np.ndarray:
         same = (x[gap:] == x[:-gap]).view(np.uint8)
         seen[gap:] += same
         coming[:-gap] += same
-    enter, leave = _TERMS[seen + 1] - _TERMS[seen], _TERMS[coming + 1] - _TERMS[coming]
-    repeated = np.cumsum(enter)
-    repeated[WIDTH:] -= np.cumsum(leave)[:-WIDTH]
+    repeated = np.cumsum(_GAINS[seen])
+    repeated[WIDTH:] -= np.cumsum(_GAINS[coming[:-WIDTH]])
     return (_TOP - repeated[WIDTH - 1 :]) * (LEVELS - 1) // _TOP
 
 
