@@ -39,6 +39,12 @@ def entropies(data: bytes) -> np.ndarray:
     return (_TOP - repeated[WIDTH - 1 :]) * (LEVELS - 1) // _TOP
 
 
+def entropies_after_edit(before: np.ndarray, edited: bytes, same: int) -> np.ndarray:
+    """``entropies(edited)``, given those of a text that has the same first ``same`` bytes."""
+    kept = max(0, same - WIDTH + 1)
+    return np.concatenate([before[:kept], entropies(edited[kept:])])
+
+
 def entropy_counts(docs: DataFrame) -> np.ndarray:
     """How many byte windows of the corpus have each entropy, from all texts.
 
@@ -69,12 +75,13 @@ class Digest:
         self.filters = filters
 
     @classmethod
-    def of(cls, data: bytes, rarity: np.ndarray) -> Digest:
+    def of(cls, data: bytes, rarity: np.ndarray, levels: np.ndarray | None = None) -> Digest:
         """The digest of a text: its windows that are the rarest around, by the entropy ranks ``rarity``.
 
-        A text shorter than a window is one feature; an empty one has none.
+        ``levels`` are the text's ``entropies``, if known.  A text shorter than a
+        window is one feature; an empty one has none.
         """
-        ranks = rarity[entropies(data)]
+        ranks = rarity[entropies(data) if levels is None else levels]
         if len(ranks):
             rarest = np.flatnonzero(ranks == _least_around(ranks))
             # Of neighbouring windows with equal ranks, only the first.
@@ -149,10 +156,13 @@ def fingerprint_edits(docs: DataFrame, counts: np.ndarray | None = None) -> Data
         last: tuple[str | None, Digest | None] = (None, None)
         for text, after in zip(texts.fillna(""), following.fillna("")):
             third = len(text) // 3
-            edited = _bytes(text[: len(text) - third] + after[:third])
+            data, start = _bytes(text), _bytes(text[: len(text) - third])
+            edited = start + _bytes(after[:third])
             # Rows come in order, so the text that follows is mostly the one before.
             beside = last[1] if last[0] == after else Digest.of(_bytes(after), rarity)
-            own, changed = Digest.of(_bytes(text), rarity), Digest.of(edited, rarity)
+            levels = entropies(data)
+            own = Digest.of(data, rarity, levels)
+            changed = Digest.of(edited, rarity, entropies_after_edit(levels, edited, len(start)))
             last = (text, own)
             out.append(
                 (len(text), hashlib.sha256(edited).hexdigest(), own.text(), changed.text(), own.likeness(changed), own.likeness(beside))

@@ -207,6 +207,11 @@ def test_entropy_matches_plain_version():
         counts = collections.Counter(data[i : i + fingerprints.WIDTH]).values()
         plain.append(-sum(c / fingerprints.WIDTH * math.log2(c / fingerprints.WIDTH) for c in counts) / math.log2(fingerprints.WIDTH))
     assert np.allclose(fingerprints.entropies(data) / 255, plain, atol=1 / 200)
+    whole = fingerprints.entropies(data)
+    for same in (0, 5, 31, 32, 40, len(data)):
+        for end in (b"", b"x", b"another ending of the text"):
+            edited = data[:same] + end
+            assert (fingerprints.entropies_after_edit(whole, edited, same) == fingerprints.entropies(edited)).all()
 
 
 def test_token_files_round_trip(spark, folder, docs):
