@@ -66,6 +66,7 @@ def attribute_conversions(
     sources: Sequence[int] = ATTRIBUTED_SOURCES,
     collapse: bool = False,
     keep_match_flag: bool = False,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join clicks of the attributed sources to their callbacks.
 
@@ -73,11 +74,16 @@ def attribute_conversions(
     ``[click day, click day + horizon]``.  A click with several callbacks
     gives several rows; ``collapse=True`` sums them into one.  Unmatched
     clicks keep one row with NULL callback fields.  With ``keep_match_flag``
-    a ``matched`` column tells real callback rows from NULL fill.
+    a ``matched`` column tells real callback rows from NULL fill.  ``extra``
+    adds ``lag`` (days from click to callback) or ``callback_key`` (a hash of
+    the whole callback row); neither goes with ``collapse``.
     """
     c = distinct_clicks(filter_sources(clicks, "source", sources)).alias("c")
     b = distinct_callbacks(filter_sources(callbacks, "click_source", sources)).select(
-        "click_id", F.col("ymd").alias("cb_ymd"), *CALLBACK_FIELDS
+        "click_id",
+        F.col("ymd").alias("cb_ymd"),
+        *CALLBACK_FIELDS,
+        F.xxhash64(*callbacks.columns).alias("callback_key"),
     ).alias("b")
     cond = (
         (F.col("c.click_id") == F.col("b.click_id"))
@@ -90,6 +96,8 @@ def attribute_conversions(
         F.col("c.ymd"),
         F.col("c.h"),
         F.col("b.cb_ymd").isNotNull().alias("matched"),
+        F.datediff("b.cb_ymd", "c.ymd").alias("lag"),
+        F.col("b.callback_key"),
     )
     if collapse:
         joined = joined.groupBy(*CLICK_COLUMNS, "ymd", "h").agg(
@@ -98,7 +106,7 @@ def attribute_conversions(
             F.sum("event_conversion").cast("int").alias("event_conversion"),
             F.max("matched").alias("matched"),
         ).select(*ATTRIBUTED_COLUMNS, "matched")
-    return joined if keep_match_flag else joined.drop("matched")
+    return joined.select(*ATTRIBUTED_COLUMNS, *(["matched"] if keep_match_flag else []), *extra)
 
 
 def conversion_counts(attributed: DataFrame, dims: Sequence[str] = SUMMARY_DIMENSIONS) -> DataFrame:
@@ -118,6 +126,45 @@ def conversion_counts(attributed: DataFrame, dims: Sequence[str] = SUMMARY_DIMEN
     )
 
 
+def conversion_delays(pairs: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Converting rows per advertised app at every ``lag`` from 0 to ``horizon``,
+    and the share of the app's conversions that had arrived by then.
+
+    One aggregate counts all lags of an app, so a hot app is combined before
+    the shuffle and lags without a conversion still get their row.
+    """
+    per_app = pairs.where(conversion_value() > 0).groupBy("app_id").agg(
+        F.array(*[F.count_if(F.col("lag") == i) for i in range(horizon + 1)]).alias("_counts")
+    )
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x)
+
+    by_lag = per_app.select("app_id", "_counts", F.posexplode("_counts").alias("lag", "conversions"))
+    arrived = total(F.slice("_counts", F.lit(1), F.col("lag") + 1))
+    return by_lag.select("app_id", "lag", "conversions", (arrived / total(F.col("_counts"))).alias("share"))
+
+
+def campaign_revenue(attributed: DataFrame) -> DataFrame:
+    """Clicks, converted clicks, payouts and reversals per click day and campaign.
+
+    Rows are first folded per click, which the attribution join has already
+    brought together, so a click with several callbacks counts once.
+    """
+    revenue = F.coalesce("revenue", F.lit(0.0))
+    per_click = attributed.groupBy("click_id", "ymd", "campaign_id").agg(
+        F.max((conversion_value() > 0).cast("long")).alias("_converted"),
+        F.sum(F.greatest(revenue, F.lit(0.0))).alias("_in"),
+        F.sum(F.least(revenue, F.lit(0.0))).alias("_out"),
+    )
+    return per_click.groupBy("ymd", "campaign_id").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.sum("_converted").alias("conversions"),
+        F.sum("_in").alias("payouts"),
+        F.sum("_out").alias("reversals"),
+    )
+
+
 def publisher_leaderboard(attributed: DataFrame) -> DataFrame:
     """Publisher apps ranked by attributed conversions, then rate, then name."""
     per_bundle = attributed.groupBy("media_bundle").agg(

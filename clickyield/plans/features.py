@@ -550,6 +550,22 @@ SELECT (SELECT count(*) FROM s WHERE label = 1)::BIGINT AS positives,
             ELSE (SELECT u FROM pairs) / ((SELECT count(*) FROM s WHERE label = 1) * (SELECT count(*) FROM s WHERE label <> 1)) END AS auc"""
 
 
+def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every point of the ROC curve of the scored rows, to choose a threshold from."""
+    return evaluation.roc_curve(scored_rows(spark, base_dir))
+
+
+ROC_CURVE_SQL = f"""{FEATURE_WITH}, {SCORED_CTE},
+s AS (SELECT * FROM scored WHERE label IS NOT NULL AND p IS NOT NULL),
+t AS (SELECT DISTINCT p FROM s UNION ALL SELECT NULL),
+c AS (SELECT t.p AS threshold, count(*) FILTER (WHERE label = 1 AND s.p >= t.p)::BIGINT AS tp,
+             count(*) FILTER (WHERE label <> 1 AND s.p >= t.p)::BIGINT AS fp
+      FROM t LEFT JOIN s ON true GROUP BY t.p)
+SELECT threshold, tp, fp, tp / nullif((SELECT count(*) FROM s WHERE label = 1), 0) AS tpr,
+       fp / nullif((SELECT count(*) FROM s WHERE label <> 1), 0) AS fpr
+FROM c"""
+
+
 def error_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wrong predictions at threshold 0.8 by true class and rounded score."""
     return evaluation.error_histogram(scored_rows(spark, base_dir), SCORE_THRESHOLD)

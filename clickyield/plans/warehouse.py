@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickyield.operators import attribution as attr
 from clickyield.plans.sqlfrag import ATTRIBUTION_CTE, CONVERTED, half_up
 from clickyield.schemas import AD_CLICKS
-from clickyield.session import scratch_path
+from clickyield.session import materialize, scratch_path
 from clickyield.sources import sinks
 from clickyield.sources.tables import day_window, latest_day, read_table, scan_days
 
@@ -92,9 +92,15 @@ def conversion_summaries(spark: SparkSession, base_dir: str, out_dir: str | None
     counts = attr.conversion_counts(attributed)
     if out_dir is None:
         return counts
+    return store_summaries(counts, out_dir)
+
+
+def store_summaries(counts: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the three summary tables; the counts are computed once for all of them."""
+    counts = materialize(counts, "summary_counts")
     for dim in attr.SUMMARY_DIMENSIONS:
         sinks.replace_table(counts.where(F.col("dim") == dim), f"{out_dir}/{dim}_summary")
-    return spark.read.parquet(*[f"{out_dir}/{d}_summary" for d in attr.SUMMARY_DIMENSIONS])
+    return counts.sparkSession.read.parquet(*[f"{out_dir}/{d}_summary" for d in attr.SUMMARY_DIMENSIONS])
 
 
 def conversion_summaries_stored(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,3 +179,48 @@ SELECT click_id, count(*)::BIGINT AS callbacks,
        sum(coalesce(revenue, 0.0)) AS revenue
 FROM attributed WHERE matched GROUP BY click_id HAVING count(*) >= 2
 """
+
+
+def conversion_delay_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days after the click conversions arrive, per advertised app.
+
+    Only click days whose whole horizon has been observed count, so recent
+    days don't make conversions look faster than they are.
+    """
+    callbacks = read_table(spark, base_dir, "ad_callbacks")
+    last = latest_day(callbacks)
+    complete = last and last - dt.timedelta(days=attr.HORIZON_DAYS)
+    clicks = scan_days(read_table(spark, base_dir, "ad_clicks"), None, complete)
+    return attr.conversion_delays(attr.attribute_conversions(clicks, callbacks, extra=["lag"]))
+
+
+CONVERSION_DELAY_CURVE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM ad_clicks
+           WHERE source IN (2, 5) AND ymd + 15 <= (SELECT max(ymd) FROM ad_callbacks)),
+b AS (SELECT DISTINCT * FROM ad_callbacks WHERE click_source IN (2, 5)),
+p AS (SELECT c.app_id, CAST(date_diff('day', c.ymd, b.ymd) AS INTEGER) AS lag
+      FROM c JOIN b ON c.click_id = b.click_id AND b.ymd BETWEEN c.ymd AND c.ymd + 15
+      WHERE coalesce(install_conversion, 0) + coalesce(event_conversion, 0) > 0),
+l AS (SELECT CAST(range AS INTEGER) AS lag FROM range(16)),
+a AS (SELECT app_id, count(*) AS total FROM p GROUP BY app_id)
+SELECT a.app_id, l.lag, count(*) FILTER (WHERE p.lag = l.lag)::BIGINT AS conversions,
+       count(*) FILTER (WHERE p.lag <= l.lag) / any_value(total) AS share
+FROM a CROSS JOIN l JOIN p ON p.app_id IS NOT DISTINCT FROM a.app_id
+GROUP BY a.app_id, l.lag
+"""
+
+
+def campaign_revenue_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each campaign's clicks, conversions and revenue per click day; late
+    payouts and reversals go to the day of the click."""
+    return attr.campaign_revenue(attributed_rows(spark, base_dir))
+
+
+CAMPAIGN_REVENUE_DAILY_SQL = f"""
+WITH {ATTRIBUTION_CTE}
+SELECT ymd, campaign_id, count(DISTINCT click_id)::BIGINT AS clicks,
+       count(DISTINCT CASE WHEN {CONVERTED} THEN click_id END)::BIGINT AS conversions,
+       sum(CASE WHEN revenue > 0 THEN revenue ELSE 0.0 END) AS payouts,
+       sum(CASE WHEN revenue < 0 THEN revenue ELSE 0.0 END) AS reversals
+FROM attributed GROUP BY ymd, campaign_id
+"""
