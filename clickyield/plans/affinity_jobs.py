@@ -38,32 +38,95 @@ FROM device_activity GROUP BY device_id, media_bundle, ymd
 """
 
 
-def last_written_day(spark: SparkSession, path: str) -> dt.date | None:
+STATE_SCHEMA = "ymd date, device_id string, media_bundle string, cnt double"
+
+
+def stored_state(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{store}/state").select("ymd", "device_id", "media_bundle", "cnt")
+
+
+def stored_runs(spark: SparkSession, store: str) -> DataFrame:
+    """Each recorded day, the last run that wrote it, and its row count then."""
+    record = spark.read.schema("ymd date, rows long, run int").parquet(f"{store}/days")
+    return record.groupBy("ymd").agg(F.max("run").alias("run"), F.max_by("rows", "run").alias("rows"))
+
+
+def finished_days(spark: SparkSession, store: str) -> tuple[set[dt.date], int]:
+    """The days that are recorded and whose rows are still there, and the last run.
+
+    One row per calendar day reaches the driver.
+    """
     try:
-        return spark.read.parquet(path).agg(F.max("ymd")).first()[0]
+        runs = stored_runs(spark, store)
+        there = stored_state(spark, store).groupBy("ymd").agg(F.count(F.lit(1)).alias("_there"))
     except AnalysisException:
-        return None
+        return set(), 0
+    days = runs.join(there, "ymd", "left").collect()
+    return {d.ymd for d in days if d.rows == (d._there or 0)}, max((d.run for d in days), default=0)
 
 
-def run_affinity_backfill(spark: SparkSession, activity: DataFrame, out_path: str) -> DataFrame:
-    """Write one state partition per day, resuming after the last written day.
+def store_days(state: DataFrame, store: str, start: dt.date, end: dt.date, run: int) -> None:
+    """Replace the state of the days from ``start`` to ``end``, then record them as finished.
 
-    A stopped run leaves whole days behind (each write commits atomically),
-    so a rerun reads the last written day as its initial state and
-    continues from the next one.
+    A run that stops in between leaves days unrecorded, and the next one writes them again.
     """
-    first, last = earliest_day(activity), latest_day(activity)
-    done = last_written_day(spark, out_path)
-    initial = None
+    spark = state.sparkSession
+    sinks.overwrite_partitions(state, f"{store}/state", ["ymd"])
+    counts = scan_days(stored_state(spark, store), start, end).groupBy("ymd").agg(F.count(F.lit(1)).alias("_n"))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("ymd"))
+    days.join(counts, "ymd", "left").select(
+        "ymd", F.coalesce("_n", F.lit(0)).cast("long").alias("rows"), F.lit(run).alias("run")
+    ).coalesce(1).write.mode("append").parquet(f"{store}/days")
+
+
+def run_affinity_backfill(spark: SparkSession, activity: DataFrame, store: str, until: dt.date | None = None) -> DataFrame:
+    """Write one state partition per day up to ``until`` (default the latest
+    activity day), resuming after the last unbroken finished day.
+
+    If a day in the middle is missing, that day and every later one are
+    written anew; earlier days are left as they are.
+    """
+    first, end = earliest_day(activity), until or latest_day(activity)
+    if first is None or end < first:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    done, run = finished_days(spark, store)
     start = first
-    if done is not None and done >= first:
-        if done >= last:
-            return spark.read.parquet(out_path)
-        initial = spark.read.parquet(out_path).where(F.col("ymd") == F.lit(done).cast("date"))
-        start = done + dt.timedelta(days=1)
-    state = affinity.backfill_affinity(activity, start, last, initial=initial)
-    sinks.overwrite_partitions(state, out_path, ["ymd"])
-    return spark.read.parquet(out_path).select("ymd", "device_id", "media_bundle", "cnt")
+    while start in done:
+        start += dt.timedelta(days=1)
+    if start <= end:
+        before = start - dt.timedelta(days=1)
+        initial = None if start == first else scan_days(stored_state(spark, store), before, before)
+        store_days(affinity.backfill_affinity(activity, start, end, initial=initial), store, start, end, run + 1)
+    return stored_state(spark, store)
+
+
+def update_stored_day(spark: SparkSession, activity: DataFrame, store: str, day: dt.date) -> DataFrame:
+    """Replace the state of ``day``, made of its activity and the stored state of the day before.
+
+    Days before it that the store lacks are filled in first.
+    """
+    before = day - dt.timedelta(days=1)
+    if before not in finished_days(spark, store)[0]:
+        run_affinity_backfill(spark, activity, store, until=before)
+    done, run = finished_days(spark, store)
+    previous = scan_days(stored_state(spark, store), before, before) if done else spark.createDataFrame([], STATE_SCHEMA)
+    today = affinity.daily_totals(scan_days(activity, day, day), keep_null_keys=False)
+    store_days(affinity.update_affinity(today, previous, day), store, day, day, run + 1)
+    return scan_days(stored_state(spark, store), day, day)
+
+
+def affinity_in_two_runs(spark: SparkSession, base_dir: str, stop: dt.date | None = None) -> DataFrame:
+    """The smoothed state built up to ``stop`` (default halfway), then resumed
+    from the stored days; ``run`` tells which run wrote a day."""
+    activity = read_table(spark, base_dir, "device_activity")
+    first, last = earliest_day(activity), latest_day(activity)
+    if first is None:
+        return spark.createDataFrame([], f"{STATE_SCHEMA}, run int")
+    stop = stop or first + (last - first) // 2
+    store = scratch_path(spark, "affinity_resumed")
+    run_affinity_backfill(spark, scan_days(activity, None, stop), store, until=stop)
+    state = run_affinity_backfill(spark, activity, store)
+    return state.join(stored_runs(spark, store).select("ymd", "run"), "ymd")
 
 
 def affinity_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,33 +136,27 @@ def affinity_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_affinity_backfill(spark, activity, scratch_path(spark, "affinity"))
 
 
-def affinity_state(spark: SparkSession, base_dir: str, until: dt.date | None = None) -> DataFrame:
-    """The smoothed state of every day up to ``until``, as a stage table."""
+def affinity_state(
+    spark: SparkSession, base_dir: str, until: dt.date | None = None, since: dt.date | None = None
+) -> DataFrame:
+    """The smoothed state from ``since`` to ``until``, as a stage table; it ends
+    with the latest activity day at the latest."""
     activity = read_table(spark, base_dir, "device_activity")
-    first = earliest_day(activity)
-    end = until or latest_day(activity)
-    return materialize(affinity.backfill_affinity(activity, first, end), "affinity_state")
+    last = latest_day(activity)
+    state = affinity.backfill_affinity(activity, earliest_day(activity), min(until or last, last))
+    return materialize(scan_days(state, since, None), "affinity_state")
 
 
-def affinity_daily_update(spark: SparkSession, base_dir: str, day: dt.date | None = None) -> DataFrame:
+def affinity_daily_update(
+    spark: SparkSession, base_dir: str, day: dt.date | None = None, store: str | None = None
+) -> DataFrame:
     """Roll the smoothed state forward to ``day`` (default the latest activity
-    day) from that day's activity and the previous day's state, and write the
-    day's partition."""
+    day) from that day's activity and the previous day's stored state, and
+    replace the day's partition in ``store``; other days stay.  A new store is
+    filled up to the day before first."""
     activity = read_table(spark, base_dir, "device_activity")
-    day = day or latest_day(activity)
-    prev_day = day - dt.timedelta(days=1)
-    first = earliest_day(activity)
-    if prev_day >= first:
-        previous = affinity.backfill_affinity(activity, first, prev_day).where(
-            F.col("ymd") == F.lit(prev_day).cast("date")
-        )
-    else:
-        previous = spark.createDataFrame([], "device_id string, media_bundle string, cnt double")
-    today = affinity.daily_totals(scan_days(activity, day, day), keep_null_keys=False)
-    state = affinity.update_affinity(today, previous, day)
-    out = scratch_path(spark, "affinity_day")
-    sinks.overwrite_partitions(state, out, ["ymd"])
-    return spark.read.parquet(out).select("device_id", "media_bundle", "cnt", "ymd")
+    updated = update_stored_day(spark, activity, store or scratch_path(spark, "affinity"), day or latest_day(activity))
+    return updated.select("device_id", "media_bundle", "cnt", "ymd")
 
 
 def _sample_shape(attributed: DataFrame) -> DataFrame:
@@ -132,25 +189,29 @@ def training_sample(spark: SparkSession, base_dir: str, rate: float = SAMPLE_RAT
     callbacks = read_table(spark, base_dir, "ad_callbacks")
     start, end = day_window(latest_day(clicks), attr.HORIZON_DAYS + 1)
     attributed = attr.attribute_conversions(
-        scan_days(clicks, start, end), scan_days(callbacks, start, end + dt.timedelta(days=attr.HORIZON_DAYS))
+        scan_days(clicks, start, end),
+        scan_days(callbacks, start, end + dt.timedelta(days=attr.HORIZON_DAYS)),
+        extra=["callback_key"],
     )
+    state = affinity_state(spark, base_dir, until=end - dt.timedelta(days=1), since=start - dt.timedelta(days=1))
+    out = scratch_path(spark, "training_sample")
+    sinks.overwrite_partitions(sample_rows(attributed, state, rate, seed), out, ["ymd"])
+    return spark.read.parquet(out).select(*SAMPLE_COLUMNS, "r", "ymd")
+
+
+def sample_rows(attributed: DataFrame, state: DataFrame, rate: float = SAMPLE_RATE, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Converted rows and a share ``rate`` of the others, expanded over the
+    ``state`` of the day before; ``attributed`` has the ``callback_key``."""
     # A row's draw depends on its click and callback only, so reruns keep the same rows.
-    row_key = F.concat_ws(
-        "|", "click_id", *[F.col(c).cast("string") for c in ("revenue", "install_conversion", "event_conversion")]
-    )
+    row_key = F.concat_ws("|", "click_id", F.col("callback_key").cast("string"))
     drawn = attributed.withColumn("_draw", sampling.uniform_hash(row_key, seed))
     kept = (
         drawn.where((attr.conversion_value() > 0) | (F.col("_draw") < F.lit(rate)))
         .where(F.col("device_id").isNotNull())
     )
-    kept = _sample_shape(kept)
-    state = affinity_state(spark, base_dir, until=end - dt.timedelta(days=1))
-    expanded = affinity.expand_clicks(kept, state)
+    expanded = affinity.expand_clicks(_sample_shape(kept), state)
     shuffle_key = F.concat_ws("|", "click_id", "media_bundle", F.col("cnt").cast("string"))
-    sample = expanded.select(*SAMPLE_COLUMNS, sampling.uniform_hash(shuffle_key, SHUFFLE_SEED).alias("r"), "ymd")
-    out = scratch_path(spark, "training_sample")
-    sinks.overwrite_partitions(sample, out, ["ymd"])
-    return spark.read.parquet(out).select(*SAMPLE_COLUMNS, "r", "ymd")
+    return expanded.select(*SAMPLE_COLUMNS, sampling.uniform_hash(shuffle_key, SHUFFLE_SEED).alias("r"), "ymd")
 
 
 def full_sample(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,16 +223,13 @@ def full_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     attributed = attr.attribute_conversions(
         scan_days(clicks, start, end), scan_days(callbacks, start, end + dt.timedelta(days=attr.HORIZON_DAYS))
     )
-    state = affinity_state(spark, base_dir, until=end - dt.timedelta(days=1))
+    state = affinity_state(spark, base_dir, until=end - dt.timedelta(days=1), since=start - dt.timedelta(days=1))
     return affinity.expand_clicks(_sample_shape(attributed), state).select(*SAMPLE_COLUMNS, "ymd")
 
 
 def training_row_filter(spark: SparkSession, base_dir: str, since=None, exclude_apps=()) -> DataFrame:
     """Sample rows usable for wide training."""
-    rows = full_sample(spark, base_dir)
-    if since is None:
-        since = earliest_day(rows)
-    return wide.filter_training_rows(rows, since, exclude_apps)
+    return wide.filter_training_rows(full_sample(spark, base_dir), since, exclude_apps)
 
 
 def filtered_sample(spark: SparkSession, base_dir: str) -> DataFrame:
