@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickyield.operators.numbering import Key, with_positions
 from clickyield.schemas import CLICK_COLUMNS
+from clickyield.session import materialize
 
 ATTRIBUTED_SOURCES = (2, 5)
 HORIZON_DAYS = 15
@@ -165,14 +166,19 @@ def campaign_revenue(attributed: DataFrame) -> DataFrame:
     )
 
 
-def publisher_leaderboard(attributed: DataFrame) -> DataFrame:
-    """Publisher apps ranked by attributed conversions, then rate, then name."""
-    per_bundle = attributed.groupBy("media_bundle").agg(
+def publisher_totals(attributed: DataFrame) -> DataFrame:
+    """Attributed rows, converted rows and their rate per publisher app."""
+    return attributed.groupBy("media_bundle").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.sum((conversion_value() > 0).cast("long")).alias("conversions"),
     ).withColumn("rate", F.round(F.col("conversions") / F.col("clicks"), 6))
+
+
+def publisher_leaderboard(attributed: DataFrame) -> DataFrame:
+    """Publisher apps ranked by attributed conversions, then rate, then name."""
+    # The numbering reads its input three times; stored totals keep that from repeating the join.
     ranked = with_positions(
-        per_bundle,
+        materialize(publisher_totals(attributed), "publisher_totals"),
         [Key("conversions", False), Key("rate", False), Key("media_bundle", True, nulls_last=True)],
         name="pos",
     )

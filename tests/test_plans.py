@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from clickyield.operators import attribution
 from clickyield.plans import features, warehouse
 
 
@@ -32,7 +33,8 @@ def test_attribution_shuffles_each_side_once(spark, base):
 
 
 def test_leaderboard_reads_only_needed_click_columns(spark, base):
-    plan = warehouse.publisher_conversion_leaderboard(spark, base)._jdf.queryExecution().executedPlan().toString()
+    # The totals are stored before they are ranked, so the click scan is in their plan.
+    plan = attribution.publisher_totals(warehouse.attributed_rows(spark, base))._jdf.queryExecution().executedPlan().toString()
     schemas = [line for line in plan.split("\n") if "ReadSchema: struct<click_id:string,source" in line]
     assert schemas and all("sdk_version" not in s and "inner_subid" not in s for s in schemas)
 
