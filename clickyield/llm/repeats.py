@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyield.llm.ordering import with_neighbours
-from clickyield.llm.text import batch_function, row_key, windows, word_hashes, words
+from clickyield.llm.text import batch_function, mix, row_key, windows, word_hashes, words
 from clickyield.session import materialize
 
 MIN_WORDS = 50
@@ -17,22 +17,27 @@ SEED = 8
 SPAN = MIN_WORDS - SEED + 1
 # Words kept on either side of a seed: enough to tell whether a passage is long enough.
 SIDE = MIN_WORDS - SEED
+SUFFIX_BYTES = 4 * (MIN_WORDS + SIDE)
+BASE = 0x9E3779B97F4A7C15
 
 
 def minimisers(seeds: np.ndarray) -> np.ndarray:
     """Positions whose seed is the least of some ``SPAN`` neighbours.
 
-    Equal passages select equal positions.  Where a text repeats itself at
-    short distance, one position per span is enough.
+    Equal passages select equal positions.  Where one seed follows itself at
+    short distance, again and again, the first two and last two positions and
+    one per span between them are enough.
     """
     if len(seeds) < SPAN:
         return np.empty(0, np.int64)
     least = np.lib.stride_tricks.sliding_window_view(seeds, SPAN).argmin(axis=1) + np.arange(len(seeds) - SPAN + 1)
     at = np.unique(least)
     new = np.r_[True, (seeds[at[1:]] != seeds[at[:-1]]) | (np.diff(at) >= SPAN)]
-    run = at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
-    step = (at - run) // SPAN
-    return at[new | np.r_[True, step[1:] != step[:-1]]]
+    run, first = np.cumsum(new) - 1, np.flatnonzero(new)
+    last = np.r_[first[1:], len(at)] - 1
+    order = np.arange(len(at))
+    step = (at - at[first[run]]) // SPAN
+    return at[(order < first[run] + 2) | (order > last[run] - 2) | np.r_[True, step[1:] != step[:-1]]]
 
 
 @batch_function("array<struct<at:int,seed:long>>")
@@ -62,18 +67,36 @@ def _suffixes(texts: pd.Series, places: pd.Series) -> pd.Series:
     return pd.Series([of(*x) for x in zip(texts, places)])
 
 
+def _table(suffixes: pd.Series) -> np.ndarray:
+    """The word hashes of suffixes, one row each; zeros for none."""
+    return np.frombuffer(b"".join(bytes(SUFFIX_BYTES) if x is None else x[:SUFFIX_BYTES] for x in suffixes), ">u4").reshape(-1, MIN_WORDS + SIDE)
+
+
 @batch_function("before int, after int")
 def _common(one: pd.Series, other: pd.Series) -> pd.DataFrame:
     """Words that two suffixes share from their places on, and before them; 0 without a common seed."""
-    size = 4 * (MIN_WORDS + SIDE)
-    table = lambda s: np.frombuffer(b"".join(bytes(size) if x is None else x[:size] for x in s), ">u4").reshape(-1, size // 4)
-    a, b = table(one), table(other)
+    a, b = _table(one), _table(other)
     same = (a == b) & (a != 0)
     run = lambda part: np.cumprod(part, axis=1, dtype=np.int32).sum(axis=1)
     after, before = run(same[:, :MIN_WORDS]), run(same[:, MIN_WORDS:])
     return pd.DataFrame({"before": np.where(after >= SEED, before, 0), "after": np.where(after >= SEED, after, 0)}).astype("int32")
 
 
+@batch_function("array<long>")
+def _passages(suffixes: pd.Series, reach: pd.Series) -> pd.Series:
+    """A hash of each run of ``MIN_WORDS`` words with 8, 9, ... ``reach`` words from the place on; 0 where the text is too short."""
+    table = _table(suffixes)
+    text = np.concatenate([table[:, MIN_WORDS:][:, ::-1], table[:, :MIN_WORDS]], axis=1)
+    power = np.array([pow(BASE, i, 1 << 64) for i in range(text.shape[1])], np.uint64)
+    inverse = np.array([pow(BASE, -i, 1 << 64) for i in range(SIDE + 1)], np.uint64)
+    total = np.zeros((len(text), text.shape[1] + 1), np.uint64)
+    np.cumsum(mix(text.astype(np.uint64)) * power, axis=1, out=total[:, 1:])
+    hashes = mix((total[:, MIN_WORDS:] - total[:, : SIDE + 1]) * inverse)
+    # Absent words stand at the ends only.
+    hashes[(text[:, : SIDE + 1] == 0) | (text[:, MIN_WORDS - 1 :] == 0)] = 0
+    return pd.Series([row[: max(0, n - SEED + 1)] for row, n in zip(hashes.view(np.int64), reach)], dtype=object)
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least 50 words that stand elsewhere too: ``doc_id, start_word, n_words, other_id``.
 
@@ -81,9 +104,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     the least hash is kept, so two copies of a passage keep the same places.
     The suffixes at places whose seed occurs again are sorted; each is compared
     with its neighbours, and the match is extended to the right and to the
-    left.  Overlapping matches of a document are one passage; ``other_id`` is
-    the smallest doc_id next to it in the order, which is its own for a text
-    that repeats itself.
+    left.  A neighbour has the longest match to the right, but a suffix further
+    away may match more to the left; so the 50-word runs around each distinct
+    suffix, as far as its neighbours match, are looked up among those of all others.
+
+    Overlapping matches of a document are one passage; ``other_id`` is the
+    smallest doc_id that a match was found in, which is its own for a text that
+    repeats itself.  Where one run of words is repeated over and over at short
+    distance, a few words at the ends of it can be missing.
 
     NULL, empty and shorter texts have no passages.  Rows that repeat doc_id and
     text count as copies of each other and share their rows in the result.
@@ -103,14 +131,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     beside = with_neighbours(
         suffixes, "suffix", before={"b_suffix": "suffix", "b_id": "doc_id"}, after={"a_suffix": "suffix", "a_id": "doc_id"}
     )
-    pairs = beside.select(
-        "doc_id", "_row", "at", _common("suffix", "b_suffix").alias("b"), _common("suffix", "a_suffix").alias("a"), "b_id", "a_id"
+    equal = lambda other: F.substring("suffix", 1, SUFFIX_BYTES).eqNullSafe(F.substring(other, 1, SUFFIX_BYTES))
+    compared = beside.select(
+        "*", _common("suffix", "b_suffix").alias("b"), _common("suffix", "a_suffix").alias("a"), equal("b_suffix").alias("again"), equal("a_suffix").alias("more")
+    )
+    reach = F.when(F.col("again"), 0).otherwise(F.greatest("b.after", "a.after"))
+    pairs = materialize(
+        compared.select("doc_id", "_row", "at", "b", "a", "b_id", "a_id", "more", _passages("suffix", reach).alias("around")), "compared-suffixes"
     )
     match = lambda side: F.struct(
         (F.col("at") - F.col(f"{side}.before")).alias("start"), (F.col("at") + F.col(f"{side}.after")).alias("end"), F.col(f"{side}_id").alias("other")
     )
-    found = pairs.select("doc_id", "_row", F.explode(F.array(match("b"), match("a"))).alias("m")).select("doc_id", "_row", "m.*")
-    found = found.where(F.col("end") - F.col("start") >= MIN_WORDS)
+    beside = pairs.select("doc_id", "_row", F.explode(F.array(match("b"), match("a"))).alias("m")).select("doc_id", "_row", "m.*")
+    found = beside.where(F.col("end") - F.col("start") >= MIN_WORDS).unionByName(_further_matches(pairs))
     order = Window.partitionBy("_row").orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -120,3 +153,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start_word"), F.max("end").alias("end"), F.min("other").alias("other_id"))
         .select("doc_id", F.col("start_word").cast("long"), (F.col("end") - F.col("start_word")).cast("long").alias("n_words"), "other_id")
     )
+
+
+def _further_matches(pairs: DataFrame) -> DataFrame:
+    """Matches of suffixes that equal no other: the runs of words around them that stand elsewhere too."""
+    runs = pairs.select("doc_id", "_row", "at", "more", F.posexplode("around").alias("n", "hash")).where("hash != 0")
+    runs = runs.withColumn("start", F.col("at") + F.col("n") - SIDE)
+    place = F.xxhash64("_row", "start")
+    shared = (
+        runs.groupBy("hash")
+        .agg(F.min(place).alias("one"), F.max(place).alias("two"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .where("one != two")
+        .select("hash", "low", "high")
+    )
+    other = F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low"))
+    return (
+        runs.where("not more")
+        .join(materialize(shared, "shared-passages"), "hash")
+        .groupBy("doc_id", "_row", "at")
+        .agg(F.min("start").alias("start"), (F.max("start") + MIN_WORDS).alias("end"), F.min(other).alias("other"))
+        .drop("at")
+    )

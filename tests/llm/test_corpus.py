@@ -353,11 +353,22 @@ def test_repeats_match_plain_version(spark, folder, docs):
     for r in queries.find_repeats(spark, folder).collect():
         (own if r["other_id"] == r["doc_id"] else found)[r["doc_id"]] |= set(range(r["start_word"], r["start_word"] + r["n_words"]))
     hit = sum(len(expected[d] & (found[d] | own[d])) for d in expected)
-    assert hit >= 0.98 * sum(map(len, expected.values()))
-    assert len(set(expected) - set(found) - set(own)) <= 0.01 * len(expected)
+    assert hit == sum(map(len, expected.values()))
     assert sum(len(found[d] - expected[d]) for d in found) <= 0.01 * hit or docs["doc_id"].duplicated().any()
 
 
+def test_repeats_behind_longer_matches(spark):
+    """A passage whose copy is not next to it in suffix order: others match further to the right, but not to the left."""
+    rows = []
+    for cut in range(5, 50, 5):
+        passage, tail = [f"p{cut}-{i}" for i in range(60)], [f"t{cut}-{i}" for i in range(30)]
+        rows += [(100 * cut, ["x"] + passage + ["y"]), (100 * cut + 1, passage + tail)]
+        rows += [(100 * cut + 2 + i, [f"h{i}"] + passage[cut + i :] + tail[: 5 + i]) for i in range(10)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    found = repeats.repeated_passages(docs).where("doc_id % 100 = 0").collect()
+    assert {(r["doc_id"], r["start_word"], r["n_words"]) for r in found} == {(100 * cut, 1, 60) for cut in range(5, 50, 5)}
+
+
 OPERATORS = {
     "mixing": lambda d: mixing.mix_sources(d, queries.cycled_weights(d)),
     "lines": lines.dedupe_lines,
