@@ -50,18 +50,22 @@ def _seeds(texts: pd.Series) -> pd.Series:
     return texts.map(of)
 
 
-@batch_function("array<struct<at:int,suffix:binary>>")
+@batch_function("array<struct<at:int,gap:int,suffix:binary>>")
 def _suffixes(texts: pd.Series, places: pd.Series) -> pd.Series:
-    """From each place the words that follow, then those before it from right to left, as sortable bytes."""
+    """From each place the words that follow, then those before it from right to left, as sortable bytes.
+
+    ``gap`` is the distance from the place before.
+    """
 
     def of(text: str | None, at: np.ndarray) -> list:
         own = word_hashes(words(text)).astype(">u4") | np.uint32(1)
         padded = np.concatenate([np.zeros(SIDE, ">u4"), own.astype(">u4"), np.zeros(SIDE, ">u4")])
-        out = []
+        out, last = [], -MIN_WORDS
         for a in sorted(int(x) for x in at):
             middle = a + SIDE
             suffix = np.concatenate([padded[middle : middle + MIN_WORDS], padded[middle - SIDE : middle][::-1]])
-            out.append({"at": a, "suffix": suffix.astype(">u4").tobytes()})
+            out.append({"at": a, "gap": a - last, "suffix": suffix.astype(">u4").tobytes()})
+            last = a
         return out
 
     return pd.Series([of(*x) for x in zip(texts, places)])
@@ -72,20 +76,33 @@ def _table(suffixes: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(bytes(SUFFIX_BYTES) if x is None else x[:SUFFIX_BYTES] for x in suffixes), ">u4").reshape(-1, MIN_WORDS + SIDE)
 
 
-@batch_function("before int, after int")
-def _common(one: pd.Series, other: pd.Series) -> pd.DataFrame:
-    """Words that two suffixes share from their places on, and before them; 0 without a common seed."""
-    a, b = _table(one), _table(other)
+@batch_function("b_before int, b_after int, a_before int, a_after int, more boolean, around array<long>")
+def _compared(suffixes: pd.Series, before: pd.Series, after: pd.Series, gaps: pd.Series) -> pd.DataFrame:
+    """Each suffix beside its two neighbours: the words it shares with them, whether it equals one, and the runs around it."""
+    own, b, a = _table(suffixes), _table(before), _table(after)
+    again, more = (own == b).all(axis=1), (own == a).all(axis=1)
+    (b_before, b_after), (a_before, a_after) = _common(own, b), _common(own, a)
+    # Of equal suffixes the first speaks for all.
+    reach = np.where(again, 0, np.maximum(b_after, a_after))
+    around = pd.Series(_passages(own, reach, gaps.to_numpy()), dtype=object)
+    return pd.DataFrame(
+        {"b_before": b_before, "b_after": b_after, "a_before": a_before, "a_after": a_after, "more": again | more, "around": around}
+    )
+
+
+def _common(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words that suffixes share before their places, and from them on; 0 without a common seed."""
     same = (a == b) & (a != 0)
-    run = lambda part: np.cumprod(part, axis=1, dtype=np.int32).sum(axis=1)
-    after, before = run(same[:, :MIN_WORDS]), run(same[:, MIN_WORDS:])
-    return pd.DataFrame({"before": np.where(after >= SEED, before, 0), "after": np.where(after >= SEED, after, 0)}).astype("int32")
+    run = lambda part: np.cumprod(part, axis=1, dtype=np.int32).sum(axis=1, dtype=np.int32)
+    after = run(same[:, :MIN_WORDS])
+    return np.where(after >= SEED, run(same[:, MIN_WORDS:]), 0), np.where(after >= SEED, after, 0)
+
 
+def _passages(table: np.ndarray, reach: np.ndarray, gaps: np.ndarray) -> list[np.ndarray]:
+    """A hash of each run of ``MIN_WORDS`` words with 8, 9, ... ``reach`` words from the place on.
 
-@batch_function("array<long>")
-def _passages(suffixes: pd.Series, reach: pd.Series) -> pd.Series:
-    """A hash of each run of ``MIN_WORDS`` words with 8, 9, ... ``reach`` words from the place on; 0 where the text is too short."""
-    table = _table(suffixes)
+    It is 0 where the text is too short, and for runs that hold the place before, which has them already.
+    """
     text = np.concatenate([table[:, MIN_WORDS:][:, ::-1], table[:, :MIN_WORDS]], axis=1)
     power = np.array([pow(BASE, i, 1 << 64) for i in range(text.shape[1])], np.uint64)
     inverse = np.array([pow(BASE, -i, 1 << 64) for i in range(SIDE + 1)], np.uint64)
@@ -93,8 +110,8 @@ def _passages(suffixes: pd.Series, reach: pd.Series) -> pd.Series:
     np.cumsum(mix(text.astype(np.uint64)) * power, axis=1, out=total[:, 1:])
     hashes = mix((total[:, MIN_WORDS:] - total[:, : SIDE + 1]) * inverse)
     # Absent words stand at the ends only.
-    hashes[(text[:, : SIDE + 1] == 0) | (text[:, MIN_WORDS - 1 :] == 0)] = 0
-    return pd.Series([row[: max(0, n - SEED + 1)] for row, n in zip(hashes.view(np.int64), reach)], dtype=object)
+    hashes[(text[:, : SIDE + 1] == 0) | (text[:, MIN_WORDS - 1 :] == 0) | (SIDE - np.arange(SIDE + 1) >= gaps[:, None])] = 0
+    return [row[: max(0, n - SEED + 1)] for row, n in zip(hashes.view(np.int64), reach)]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -131,16 +148,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     beside = with_neighbours(
         suffixes, "suffix", before={"b_suffix": "suffix", "b_id": "doc_id"}, after={"a_suffix": "suffix", "a_id": "doc_id"}
     )
-    equal = lambda other: F.substring("suffix", 1, SUFFIX_BYTES).eqNullSafe(F.substring(other, 1, SUFFIX_BYTES))
-    compared = beside.select(
-        "*", _common("suffix", "b_suffix").alias("b"), _common("suffix", "a_suffix").alias("a"), equal("b_suffix").alias("again"), equal("a_suffix").alias("more")
-    )
-    reach = F.when(F.col("again"), 0).otherwise(F.greatest("b.after", "a.after"))
     pairs = materialize(
-        compared.select("doc_id", "_row", "at", "b", "a", "b_id", "a_id", "more", _passages("suffix", reach).alias("around")), "compared-suffixes"
+        beside.select("doc_id", "_row", "at", "b_id", "a_id", _compared("suffix", "b_suffix", "a_suffix", "gap").alias("c")).select("*", "c.*").drop("c"),
+        "compared-suffixes",
     )
     match = lambda side: F.struct(
-        (F.col("at") - F.col(f"{side}.before")).alias("start"), (F.col("at") + F.col(f"{side}.after")).alias("end"), F.col(f"{side}_id").alias("other")
+        (F.col("at") - F.col(f"{side}_before")).alias("start"), (F.col("at") + F.col(f"{side}_after")).alias("end"), F.col(f"{side}_id").alias("other")
     )
     beside = pairs.select("doc_id", "_row", F.explode(F.array(match("b"), match("a"))).alias("m")).select("doc_id", "_row", "m.*")
     found = beside.where(F.col("end") - F.col("start") >= MIN_WORDS).unionByName(_further_matches(pairs))
