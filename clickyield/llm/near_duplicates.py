@@ -46,10 +46,10 @@ def super_minhash(items: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
 
 
 @batch_function("n_shingles long, set_key long, bands array<long>")
-def _profile(texts: pd.Series) -> pd.DataFrame:
+def _profile(texts: pd.Series, widths: pd.Series) -> pd.DataFrame:
     out = []
-    for text in texts:
-        items = shingles(text)
+    for text, width in zip(texts, widths):
+        items = shingles(text, width)
         values = super_minhash(items).reshape(BANDS, ROWS)
         bands = np.arange(BANDS, dtype=np.uint64)
         for i in range(ROWS):
@@ -58,11 +58,11 @@ def _profile(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["n_shingles", "set_key", "bands"])
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, block_shingles: int = BLOCK_SHINGLES, width: int = 4) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
-    A document is the set of its distinct four-word runs, A-Z in lower case
-    (one run if it has fewer words).  Two are linked if the runs they share are
+    A document is the set of its distinct runs of ``width`` words, A-Z in lower
+    case (one run if it has fewer words).  Two are linked if the runs they share are
     at least ``percent`` of all that either has; ``component_id`` is the
     smallest doc_id that links lead to, and that document is ``kept``.
 
@@ -75,7 +75,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, block_shingles: int = BL
     repeat a doc_id each get a row.  A row without doc_id never names a
     component, and is only linked through a text equal to its own.
     """
-    profile = materialize(docs.select("doc_id", _profile("text").alias("p")).select("doc_id", "p.*"), "signatures")
+    profile = materialize(docs.select("doc_id", _profile("text", F.lit(width)).alias("p")).select("doc_id", "p.*"), "signatures")
     filled = profile.where("n_shingles > 0")
     sets = materialize(
         filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands")), "sets"
@@ -84,7 +84,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, block_shingles: int = BL
     shared = banded.groupBy("band").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low != high")
     loose = connected_components(banded.join(materialize(shared.select("band", "low"), "shared-bands"), "band").select("set_key", "low"))
     members = materialize(sets.join(loose, F.col("set_key") == F.col("node")).select("set_key", "first_id", "n", "root"), "members")
-    links, whole = _confirmed(docs, members, percent, block_shingles)
+    links, whole = _confirmed(docs, members, percent, block_shingles, width)
     roots = links if whole else connected_components(links)
     named = sets.select("set_key", "first_id").join(roots.toDF("set_key", "root"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     named = materialize(named, "roots")
@@ -98,7 +98,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, block_shingles: int = BL
     )
 
 
-def _confirmed(docs: DataFrame, members: DataFrame, percent: int, block_shingles: int) -> tuple[DataFrame, bool]:
+def _confirmed(docs: DataFrame, members: DataFrame, percent: int, block_shingles: int, width: int) -> tuple[DataFrame, bool]:
     """Links from each node to the first of its component, and whether each group was in one task."""
     blocks = materialize(members.groupBy("root").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks")), "blocks")
     part = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
@@ -113,7 +113,7 @@ def _confirmed(docs: DataFrame, members: DataFrame, percent: int, block_shingles
     wanted = tasks.groupBy("doc_id", "set_key").agg(F.collect_list(F.struct("root", "i", "j")).alias("tasks"))
     # The wanted rows grow with the corpus, so they are never broadcast.
     texts = docs.select("doc_id", "text").join(materialize(wanted, "wanted").hint("shuffle_hash"), "doc_id")
-    sets = texts.select("set_key", "tasks", _shingle_bytes("text", "set_key").alias("items")).where("items is not null")
+    sets = texts.select("set_key", "tasks", _shingle_bytes("text", "set_key", F.lit(width)).alias("items")).where("items is not null")
     grouped = sets.select("set_key", "items", F.explode("tasks").alias("t")).select("t.*", "set_key", "items")
     links = (
         grouped.repartition("root", "i", "j")
@@ -124,9 +124,9 @@ def _confirmed(docs: DataFrame, members: DataFrame, percent: int, block_shingles
 
 
 @batch_function("binary")
-def _shingle_bytes(texts: pd.Series, keys: pd.Series) -> pd.Series:
+def _shingle_bytes(texts: pd.Series, keys: pd.Series, widths: pd.Series) -> pd.Series:
     """The shingle set of each text whose set has the given key; rows that repeat a doc_id may have others."""
-    found = [shingles(text).tobytes() for text in texts]
+    found = [shingles(text, width).tobytes() for text, width in zip(texts, widths)]
     return pd.Series([f if np.uint64(xxhash.xxh3_64_intdigest(f)).view(np.int64) == key else None for f, key in zip(found, keys)])
 
 

@@ -60,7 +60,7 @@ def tokenize_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicates.near_duplicates(_documents(spark, base))
+    return near_duplicates.near_duplicates(_documents(spark, base), width=4)
 
 
 def extract_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -41,8 +41,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    """Keep the document with the smallest id of each group of near duplicates, by their five-word runs."""
+    kept = near_duplicates.near_duplicates(docs, width=5).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
     return docs.join(kept.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
 
 

@@ -30,3 +30,14 @@ def test_stages_take_odd_rows(spark):
             found = stage(spark, docs, base)
             assert name == "packing" or found.columns == docs.columns
             found.collect()
+
+
+def test_near_duplicates_share_five_word_runs(spark):
+    """Two texts that reach 80 % on four-word runs, but not on five-word runs, both stay."""
+    words = [f"word{i}" for i in range(76)]
+    texts = [words, words[:20] + ["one"] + words[21:50] + ["two"] + words[51:]]
+    runs = lambda w, n: {tuple(w[i : i + n]) for i in range(len(w) - n + 1)}
+    likeness = [len(a & b) / len(a | b) for a, b in ([runs(t, n) for t in texts] for n in (4, 5))]
+    assert likeness[0] >= 0.8 > likeness[1]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, "").count() == 2
