@@ -300,6 +300,19 @@ def test_pages(spark):
     assert (found[4]["text"], found[4]["n_chars"], found[5]["text"]) == ("", 0, "just text")
 
 
+def test_copied_pages_keep_their_text(spark):
+    """Pages made up for the test: copies side by side are compared with the next page that differs."""
+    plain = "<body><div>Site name</div><p>{}</p><div>All rights</div>"
+    texts = ["One text", "One text", "One text", "Another"]
+    rows = [(i, f"http://a.example/x/{i}", plain.format(text)) for i, text in enumerate(texts)]
+    rows += [(3, "http://a.example/x/3", plain.format("Another")), (4, "http://b.example/1", "<p>Alone"), (5, "http://b.example/2", "<p>Alone")]
+    rows += [(6, "http://c.example/1", "<p>Short"), (7, "http://c.example/2", "<p>Short<p>Long")]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r["page_id"], r["text"]) for r in found) == [
+        (0, "One text"), (1, "One text"), (2, "One text"), (3, "Another"), (3, "Another"), (4, "Alone"), (5, "Alone"), (6, "Short"), (7, "Long")
+    ]
+
+
 def test_language_model(spark, folder, docs):
     found = queries.score_language(spark, folder).toPandas()
     lower = lambda text: [w.encode().lower() for w in words(text)] + [None]
