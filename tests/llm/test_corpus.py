@@ -300,6 +300,23 @@ def test_pages(spark):
     assert (found[4]["text"], found[4]["n_chars"], found[5]["text"]) == ("", 0, "just text")
 
 
+@pytest.mark.parametrize(
+    ("inside", "expected"),
+    [
+        ('<section id="discussion"><p>One</section><h2 id="search-and-sharing">Two</h2><div class="related-work">Three</div>', "One Two Three"),
+        ('<p class="ad">Buy<p>One<p>Two', "One Two"),
+        ('<ul><li class="ad">Buy<ul><li>now</ul><li>One</ul><p>Two', "One Two"),
+        ('<dl><dt class="ad">Buy<dd>One</dl><table><tr class="ad"><td>Buy<tr><td class="ad">now<td>Two<tfoot class="ad"><td>Buy</table>Three', "One Two Three"),
+        ('<div class="big ad">Buy <div>now</div> or never</div></div>One<span class="share">Send <span>it</span> on</span><hr>Two', "One Two"),
+        ('<p class="ad">Buy<hr>One<p>Two <b>and<p>three</b> four', "One Two and three four"),
+    ],
+)
+def test_article_text_stays(inside, expected):
+    """Pages made up for the test: sections named by their subject, and adverts without an end tag."""
+    lines, article, _ = pages.text_blocks(f"<body><div class=menu>Menu</div><div><article>{inside}</article>After</div></body>")
+    assert article and " ".join(lines) == expected
+
+
 def test_copied_pages_keep_their_text(spark):
     """Pages made up for the test: copies side by side are compared with the next page that differs."""
     plain = "<body><div>Site name</div><p>{}</p><div>All rights</div>"
