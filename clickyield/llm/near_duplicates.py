@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickyield.llm.components import connected_components
-from clickyield.llm.text import batch_function, mix, shingles
+from clickyield.llm.text import batch_function, mix, row_key, shingles
 from clickyield.session import materialize
 
 # 32 bands of 5 values: two texts of similarity 0.8 share no band once in 300,000 times.
@@ -98,6 +98,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, block_shingles: int = BL
     )
 
 
+def group_rows(docs: DataFrame, width: int = 4) -> DataFrame:
+    """``row, group``: for each distinct ``row_key`` that of the first row among its near duplicates.
+
+    Rows are in order of doc_id, those without one last.  Texts that share a
+    doc_id are told apart, which ``near_duplicates`` by itself can't do.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key().alias("row"))
+    found = near_duplicates(docs.select(place.alias("doc_id"), "text"), width=width)
+    return found.select("doc_id.row", F.col("component_id.row").alias("group")).distinct()
+
+
 def _confirmed(docs: DataFrame, members: DataFrame, percent: int, block_shingles: int, width: int) -> tuple[DataFrame, bool]:
     """Links from each node to the first of its component, and whether each group was in one task."""
     blocks = materialize(members.groupBy("root").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks")), "blocks")

@@ -9,20 +9,22 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickyield.llm.text import word_count
+from clickyield.llm.text import row_key, word_count
 from clickyield.session import materialize
 
 SPREAD = 1 << 30
 
 
-def pack(docs: DataFrame, capacity: int = 2048, block: int = 10_000, seed: int = 3) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = 2048, block: int = 10_000, seed: int = 3, groups: DataFrame | None = None) -> DataFrame:
     """Assign every word of ``docs`` to a sequence of at most ``capacity`` words.
 
     Returns one row per piece: ``sequence, slot, doc_id, source, start_word,
     n_words, free`` (words left unused in its sequence).  Documents longer than
     a sequence are cut into full pieces and a rest.  A sequence holds at most
     one piece of a source and one of a group of copies (texts that differ in
-    case and white space only).  Documents without words have no piece.  Each
+    case and white space only).  ``groups`` has a ``group`` for the key of each
+    ``row``, such as that of its near duplicates; a sequence holds at most one
+    piece of each of these too.  Documents without words have no piece.  Each
     repeated row is packed by itself, apart from its copies.  Columns other than
     doc_id, text and source are not used; a NULL source is a source of its own.
 
@@ -33,14 +35,17 @@ def pack(docs: DataFrame, capacity: int = 2048, block: int = 10_000, seed: int =
     folded = F.regexp_replace(F.lower("text"), r"[\x20\x09-\x0D]+", " ")
     # Ids and sources travel as text, which keeps NULLs and long integers exact in pandas.
     measured = docs.select(
-        F.col("doc_id").cast("string"), F.col("source").cast("string"), word_count().alias("_words"), F.xxhash64(F.trim(folded)).alias("copies")
+        F.col("doc_id").cast("string"), F.col("source").cast("string"), word_count().alias("_words"), F.xxhash64(F.trim(folded)).alias("copies"), row_key().alias("row")
     ).where("_words > 0")
+    if groups is not None:
+        # Groups grow with the corpus, so they are never broadcast.
+        measured = measured.join(groups.select("row", "group").hint("shuffle_hash"), "row", "left").withColumn("group", F.coalesce("group", "row"))
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_words") - 1, F.lit(capacity).cast("long")))
     pieces = materialize(
         measured.select("*", start.alias("start_word"))
         .withColumn("n_words", F.least(F.lit(capacity), F.col("_words") - F.col("start_word")))
         .withColumns({"capacity": F.lit(capacity), "block": (F.rand(seed) * SPREAD).cast("long")})
-        .drop("_words"),
+        .drop("_words", "row"),
         "pieces",
     )
     blocks = max(1, -(-pieces.count() // block))
@@ -55,34 +60,33 @@ def pack(docs: DataFrame, capacity: int = 2048, block: int = 10_000, seed: int =
 def _pack_block(pieces: pd.DataFrame) -> pd.DataFrame:
     pieces = pieces.sort_values(["n_words", "doc_id", "start_word"], ascending=[False, True, True], kind="stable")
     block, capacity = pieces["block"].iloc[0], int(pieces["capacity"].iloc[0])
-    source, copies = (pd.factorize(pieces[c], use_na_sentinel=False)[0] for c in ("source", "copies"))
-    bins, free = best_fit(pieces["n_words"].tolist(), list(zip(source.tolist(), copies.tolist())), capacity)
+    kinds = [pd.factorize(pieces[c], use_na_sentinel=False)[0].tolist() for c in ("source", "copies", "group") if c in pieces]
+    bins, free = best_fit(pieces["n_words"].tolist(), list(zip(*kinds)), capacity)
     out = pieces[["doc_id", "source", "start_word", "n_words"]].assign(bin=bins)
     return out.assign(
         sequence=[f"{block}-{b}" for b in bins], slot=out.groupby("bin").cumcount(), free=[free[b] for b in bins]
     ).drop(columns="bin")
 
 
-def best_fit(sizes: list[int], kinds: list[tuple[int, int]], capacity: int) -> tuple[list[int], list[int]]:
+def best_fit(sizes: list[int], kinds: list[tuple[int, ...]], capacity: int) -> tuple[list[int], list[int]]:
     """The bin of each item, and the room left in each bin.
 
-    ``kinds`` has each item's source and group of copies; a bin takes neither
-    twice.  Open bins are ordered by the room they have left.  An item goes up
+    ``kinds`` has each item's source and its groups of related texts, one of each
+    sort; a bin takes none of them twice.  Open bins are ordered by the room they have left.  An item goes up
     from the tightest bin that it fits until a bin's bitmap shares no bit with
     its own; if none is left, it opens a new bin.
     """
-    groups = Counter(group for _, group in kinds)
-    bits: dict[tuple[str, int], int] = {}
+    groups = Counter(group for _, *related in kinds for group in enumerate(related))
+    bits: dict[tuple, int] = {}
     open_bins: list[tuple[int, int]] = []
     holding: Counter[int] = Counter()  # open bins by bit: an item that conflicts with all of them needs no search
     held: list[list[int]] = []
     bitmaps: list[int] = []
     free: list[int] = []
     out = []
-    for size, (source, group) in zip(sizes, kinds):
+    for size, (source, *related) in zip(sizes, kinds):
         own = [1 << bits.setdefault(("source", source), len(bits))]
-        if groups[group] > 1:
-            own.append(1 << bits.setdefault(("copies", group), len(bits)))
+        own += [1 << bits.setdefault(("related", group), len(bits)) for group in enumerate(related) if groups[group] > 1]
         bitmap = sum(own)
         at = len(open_bins)
         if all(holding[b] < len(open_bins) for b in own):

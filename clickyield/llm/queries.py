@@ -35,8 +35,9 @@ def dedupe_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, base: str) -> DataFrame:
-    """The training sequence of every piece of every document."""
-    return packing.pack(_documents(spark, base))
+    """The training sequence of every piece of every document, near duplicates apart."""
+    docs = _documents(spark, base)
+    return packing.pack(docs, groups=near_duplicates.group_rows(docs))
 
 
 def judge_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -144,6 +144,15 @@ def test_packing_keeps_words_and_conflicts(spark, folder, docs):
     assert not found.fillna("none").duplicated(["sequence", "source"]).any()
 
 
+def test_packing_parts_near_duplicates(spark, tmp_path):
+    """Texts made up for the test: near copies of different sources would fit into one sequence."""
+    text = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(text), "en", "a", 0), (2, " ".join(text + ["end"]), "en", "b", 0), (2, "another text", "en", "c", 0), (None, " ".join(["start"] + text), "en", "d", 0)]
+    spark.createDataFrame(rows, DOC_SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["source"]: r["sequence"] for r in queries.pack_documents(spark, str(tmp_path)).collect()}
+    assert len({found[s] for s in "abd"}) == 3 and found["c"] in {found[s] for s in "abd"}
+
+
 def test_best_fit_takes_tightest_compatible_bin():
     # Made-up items: sizes with (source, group of copies).
     bins, free = packing.best_fit([70, 60, 35, 30, 30], [(0, 0), (1, 1), (2, 0), (3, 3), (1, 4)], 100)
