@@ -24,15 +24,20 @@ BASE = 0x9E3779B97F4A7C15
 def minimisers(seeds: np.ndarray) -> np.ndarray:
     """Positions whose seed is the least of some ``SPAN`` neighbours.
 
-    Equal passages select equal positions.  Where one seed follows itself at
-    short distance, again and again, the first two and last two positions and
-    one per span between them are enough.
+    Equal passages select equal positions.  Where one run of words follows
+    itself at short distance, again and again, the first two and last two
+    positions and one per span between them are enough.
     """
     if len(seeds) < SPAN:
         return np.empty(0, np.int64)
     least = np.lib.stride_tricks.sliding_window_view(seeds, SPAN).argmin(axis=1) + np.arange(len(seeds) - SPAN + 1)
     at = np.unique(least)
-    new = np.r_[True, (seeds[at[1:]] != seeds[at[:-1]]) | (np.diff(at) >= SPAN)]
+    gaps, total = np.diff(at), np.cumsum(mix(seeds))
+    between = total[at[1:]] - total[at[:-1]]
+    near = (seeds[at[1:]] == seeds[at[:-1]]) & (gaps < SPAN)
+    # Places whose seed alone recurs, with other words in between, are all kept.
+    again = near[1:] & near[:-1] & (gaps[1:] == gaps[:-1]) & (between[1:] == between[:-1])
+    new = np.r_[True, True, ~again][: len(at)]
     run, first = np.cumsum(new) - 1, np.flatnonzero(new)
     last = np.r_[first[1:], len(at)] - 1
     order = np.arange(len(at))

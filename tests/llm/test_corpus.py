@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickyield.llm import fingerprints, language_model, lines, mixing, near_duplicates, packing, pages, queries, repeats, rules, token_files
+from clickyield.llm.text import windows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOC_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -396,6 +397,23 @@ def test_repeats_match_plain_version(spark, folder, docs):
     assert sum(len(found[d] - expected[d]) for d in found) <= 0.01 * hit or docs["doc_id"].duplicated().any()
 
 
+def test_copied_records_keep_common_places():
+    """Record-like text made up for the test: fixed words, then one to three that vary."""
+    rng = np.random.default_rng(5)
+    for case in range(3000):
+        fixed = rng.integers(0, 1 << 63, rng.integers(8, 14))
+        records = lambda n: np.concatenate([np.r_[fixed, rng.integers(0, 1 << 63, rng.integers(1, 4))] for _ in range(n)])
+        passage = records(12)[: rng.integers(60, 121)]
+        kept = []
+        for _ in range(2):
+            before = records(rng.integers(5, 30))
+            at = repeats.minimisers(windows(np.concatenate([before, passage, records(10)]).astype(np.uint64), repeats.SEED)) - len(before)
+            kept.append({a for a in at.tolist() if 0 <= a <= len(passage) - repeats.SEED})
+        assert kept[0] & kept[1], case
+    periodic = windows(np.tile(fixed, 1000).astype(np.uint64), repeats.SEED)
+    assert len(repeats.minimisers(periodic)) < len(periodic) / 30
+
+
 def test_repeats_behind_longer_matches(spark):
     """A passage whose copy is not next to it in suffix order: others match further to the right, but not to the left."""
     rows = []
