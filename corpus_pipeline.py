@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyield.llm import lines, mixing, near_duplicates, packing, queries, rules
+from clickyield.llm.text import row_key
 from clickyield.session import materialize
 
 
@@ -41,9 +42,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, by their five-word runs."""
-    kept = near_duplicates.near_duplicates(docs, width=5).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    """Keep one row of each group of near duplicates by their five-word runs, that with the smallest id.
+
+    Of rows that repeat doc_id and text one stays, also where the text is empty.
+    """
+    kept = near_duplicates.group_rows(docs, width=5).where("row = group").select(F.col("row").alias("_kept"))
+    keyed = docs.withColumn("_row", row_key())
+    return keyed.join(kept.hint("shuffle_hash"), F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

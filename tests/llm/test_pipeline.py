@@ -41,3 +41,12 @@ def test_near_duplicates_share_five_word_runs(spark):
     assert likeness[0] >= 0.8 > likeness[1]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert corpus_pipeline.keep_one_of_each_group(spark, docs, "").count() == 2
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Rows made up for the test: repeated rows, and an id with two texts of which one is a copy."""
+    text, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("word", "other"))
+    rows = [(1, text), (1, text), (2, text), (2, other), (2, other), (None, other), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert len(found) == 3 and set(found) == {(1, text), (2, other), (None, "no id")}
