@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyield.llm import fingerprints, language_model, lines, mixing, near_duplicates, packing, pages, repeats, rules, token_files
+from clickyield.llm import (
+    filter_audit,
+    fingerprints,
+    language_model,
+    lines,
+    mixing,
+    near_duplicates,
+    online_packing,
+    packing,
+    pages,
+    repeats,
+    rules,
+    token_files,
+    whitening,
+)
 from clickyield.operators.numbering import Key, with_positions
 from clickyield.session import scratch_path
 
@@ -16,6 +30,10 @@ def _documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def cycled_weights(docs: DataFrame) -> DataFrame:
     """Weights 1, 2, 3, 1, ... for the sources of ``docs`` in order of their names, NULL last."""
     sources = docs.select("source").distinct()
@@ -55,7 +73,7 @@ def fingerprint_documents(spark: SparkSession, base: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, base: str) -> DataFrame:
     """Write all documents as token-id files, and describe each document as read back."""
     path = scratch_path(spark, "token-files")
-    token_files.write_token_files(_documents(spark, base), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    token_files.write_token_files(_documents(spark, base), path, _tokenizer_file())
     return token_files.read_token_files(spark, path)
 
 
@@ -77,3 +95,18 @@ def score_language(spark: SparkSession, base: str) -> DataFrame:
 def find_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Passages of 50 words or more that the corpus has more than once."""
     return repeats.repeated_passages(_documents(spark, base))
+
+
+def audit_filters(spark: SparkSession, base: str) -> DataFrame:
+    """What five document filters remove in each language, in every order that they can run in."""
+    return filter_audit.audit_filters(filter_audit.failure_counts(_documents(spark, base), spark.read.parquet(f"{base}/labels.parquet")))
+
+
+def pack_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """The training sequence of every piece of every document's token ids."""
+    return online_packing.pack_tokens(_documents(spark, base), _tokenizer_file())
+
+
+def whiten_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The eight largest principal components of every embedding, scaled to unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{base}/embeddings.parquet"))

@@ -166,7 +166,7 @@ class TextEncoder:
 
 
 @lru_cache(1)
-def _encoder(definition: str) -> TextEncoder:
+def shared_encoder(definition: str) -> TextEncoder:
     """One encoder for all tasks of a Python worker, with the words it knows."""
     return TextEncoder(definition)
 
@@ -185,7 +185,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(definition.value)
+        encoder = shared_encoder(definition.value)
         names: list[str | None] = []
         parts: list[np.ndarray] = []
         ends: list[int] = []
