@@ -19,6 +19,8 @@ masked out.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +44,8 @@ def _as_double(c: Column) -> Column:
     return c.cast("double")
 
 
-def compact_vector(features: DataFrame, ranges: DataFrame) -> DataFrame:
-    """``(line_id, ymd, label, f)`` with ``f`` the 30 doubles of the compact layout.
+def compact_vector(features: DataFrame, ranges: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(line_id, ymd, label, f)`` with ``f`` the 30 doubles of the compact layout, and the columns of ``keep``.
 
     ``ranges`` holds the 'rate' and 'size' rows of the feature ranges; they
     are one row after pivoting and joined by broadcast.
@@ -70,7 +72,7 @@ def compact_vector(features: DataFrame, ranges: DataFrame) -> DataFrame:
         ),
         F.array(*[F.round(F.col(f"{d}_conv_r_f"), 5) for d in COMPACT_RATES]),
     ]
-    return df.select("line_id", "ymd", F.col("convert").alias("label"), F.concat(*parts).alias("f"))
+    return df.select("line_id", "ymd", F.col("convert").alias("label"), F.concat(*parts).alias("f"), *keep)
 
 
 def decimal_text(v: Column) -> Column:
@@ -80,9 +82,9 @@ def decimal_text(v: Column) -> Column:
     return F.when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
 
 
-def sparse_lines(rows: DataFrame, width: int = COMPACT_WIDTH) -> DataFrame:
+def sparse_lines(rows: DataFrame, width: int = COMPACT_WIDTH, keep: Sequence[str] = ()) -> DataFrame:
     """``label i:v ...`` with zero-based indices; zero one-hot entries are
-    omitted and zero scalars kept."""
+    omitted and zero scalars kept.  Columns of ``keep`` stay beside the line."""
     one_hot_idx = F.array(*[F.lit(i) for i in ONE_HOT_SLOTS])
     entries = F.transform(
         F.sequence(F.lit(0), F.lit(width - 1)),
@@ -93,7 +95,7 @@ def sparse_lines(rows: DataFrame, width: int = COMPACT_WIDTH) -> DataFrame:
     )
     body = F.array_join(entries, " ")
     return rows.select(
-        "line_id", F.concat_ws(" ", F.col("label").cast("string"), body).alias("line")
+        "line_id", F.concat_ws(" ", F.col("label").cast("string"), body).alias("line"), *keep
     )
 
 

@@ -249,23 +249,38 @@ def build_feature_table(
     return rows.select("line_id", "ymd", *enrichment.FEATURE_COLUMNS)
 
 
-def build_scoring_table(
-    candidates: DataFrame, segment: DataFrame, catalog: DataFrame, ranks: DataFrame, n_codes: DataFrame
-) -> DataFrame:
+def build_scoring_table(candidates: DataFrame, segment: DataFrame, catalog: DataFrame, ranks: DataFrame, defaults: DataFrame) -> DataFrame:
     """Feature rows for unlabelled candidate clicks (the 13 click fields plus
     an id): label 0, device history and statistics from ``segment`` on each
-    candidate's day, and lookup defaults from the training extract."""
+    candidate's day, and the lookup ``defaults`` that training stored."""
     rows = candidates.withColumn("install_conversion", F.lit(0)).withColumn("event_conversion", F.lit(0))
-    return build_feature_table(
-        segment, catalog, ranks, n_codes, rows=rows, defaults=app_defaults(segment, catalog, n_codes)
-    )
+    return build_feature_table(segment, catalog, ranks, None, rows=rows, defaults=defaults)
 
 
 def click_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 60-column feature row of every segment click on the two latest days."""
+    return features_and_defaults(spark, base_dir)[0]
+
+
+def features_and_defaults(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The click feature table, and the values that apps missing from the catalog have in it (one row)."""
     seg = segment_rows(spark, base_dir)
     catalog, ranks, n_codes = catalog_and_ranks(spark, base_dir)
-    return materialize(build_feature_table(seg, catalog, ranks, n_codes), "click_features")
+    defaults = materialize(app_defaults(seg, catalog, n_codes), "lookup-defaults")
+    return materialize(build_feature_table(seg, catalog, ranks, n_codes, defaults=defaults), "click_features"), defaults
+
+
+def scoring_feature_table(spark: SparkSession, base_dir: str, defaults: DataFrame | None = None) -> DataFrame:
+    """The feature rows of the clicks on the two latest days, built as for clicks whose outcome isn't known yet.
+
+    They equal those of ``click_feature_table`` but for the label, which is 0.  ``defaults``
+    are those that a training run stored; without them they are taken from the segment.
+    """
+    seg = segment_rows(spark, base_dir)
+    catalog, ranks, n_codes = catalog_and_ranks(spark, base_dir)
+    days = history.latest_days(seg, 2)
+    candidates = seg.where(F.col("ymd").isin(days)).drop("install_conversion", "event_conversion")
+    return build_scoring_table(candidates, seg, catalog, ranks, app_defaults(seg, catalog, n_codes) if defaults is None else defaults)
 
 
 def _stat_join(d: str) -> str:
@@ -308,6 +323,7 @@ features AS (
 
 FEATURE_WITH = f"WITH {EXPORT_CTE}, {CATALOG_CTE}, {FEATURE_CTE}"
 CLICK_FEATURE_TABLE_SQL = f"{FEATURE_WITH} SELECT * FROM features"
+SCORING_FEATURE_TABLE_SQL = f"{FEATURE_WITH} SELECT * REPLACE (0 AS convert) FROM features"
 
 
 def feature_ranges_of(features: DataFrame) -> DataFrame:
@@ -491,14 +507,14 @@ def sparse_text_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     return encoding.parse_sparse_lines(encoding.sparse_lines(rows))
 
 
-def compact_training_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_training_files(spark: SparkSession, base_dir: str, out_dir: str | None = None, features: DataFrame | None = None) -> DataFrame:
     """Split by date, cap negatives per training day, encode the compact vector
     and write sparse training and test files.  Returns the written lines with
-    their split."""
-    f = click_feature_table(spark, base_dir)
+    their split.  ``features`` is the click feature table, if it is at hand."""
+    f = click_feature_table(spark, base_dir) if features is None else features
     capped = sampling.cap_negatives(sampling.temporal_split(f))
-    rows = encoding.compact_vector(capped, feature_ranges_of(f)).join(capped.select("line_id", "split"), "line_id")
-    lines = encoding.sparse_lines(rows).join(rows.select("line_id", "split", "ymd"), "line_id")
+    rows = encoding.compact_vector(capped, feature_ranges_of(f), keep=["split"])
+    lines = materialize(encoding.sparse_lines(rows, keep=["split", "ymd"]), "compact-lines")
     out = out_dir or scratch_path(spark, "compact")
     for part in ("train", "test"):
         sinks.write_lines(lines.where(F.col("split") == part), f"{out}/{part}")
