@@ -71,7 +71,7 @@ def store_days(state: DataFrame, store: str, start: dt.date, end: dt.date, run:
     A run that stops in between leaves days unrecorded, and the next one writes them again.
     """
     spark = state.sparkSession
-    sinks.overwrite_partitions(state, f"{store}/state", ["ymd"])
+    sinks.replace_days(materialize(state, "affinity_days"), f"{store}/state", ["ymd"], start, end)
     counts = scan_days(stored_state(spark, store), start, end).groupBy("ymd").agg(F.count(F.lit(1)).alias("_n"))
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("ymd"))
     days.join(counts, "ymd", "left").select(
@@ -143,6 +143,8 @@ def affinity_state(
     with the latest activity day at the latest."""
     activity = read_table(spark, base_dir, "device_activity")
     last = latest_day(activity)
+    if last is None:
+        return spark.createDataFrame([], STATE_SCHEMA)
     state = affinity.backfill_affinity(activity, earliest_day(activity), min(until or last, last))
     return materialize(scan_days(state, since, None), "affinity_state")
 
@@ -155,7 +157,10 @@ def affinity_daily_update(
     replace the day's partition in ``store``; other days stay.  A new store is
     filled up to the day before first."""
     activity = read_table(spark, base_dir, "device_activity")
-    updated = update_stored_day(spark, activity, store or scratch_path(spark, "affinity"), day or latest_day(activity))
+    day = day or latest_day(activity)
+    if day is None:
+        return spark.createDataFrame([], STATE_SCHEMA).select("device_id", "media_bundle", "cnt", "ymd")
+    updated = update_stored_day(spark, activity, store or scratch_path(spark, "affinity"), day)
     return updated.select("device_id", "media_bundle", "cnt", "ymd")
 
 
@@ -195,8 +200,9 @@ def training_sample(spark: SparkSession, base_dir: str, rate: float = SAMPLE_RAT
     )
     state = affinity_state(spark, base_dir, until=end - dt.timedelta(days=1), since=start - dt.timedelta(days=1))
     out = scratch_path(spark, "training_sample")
-    sinks.overwrite_partitions(sample_rows(attributed, state, rate, seed), out, ["ymd"])
-    return spark.read.parquet(out).select(*SAMPLE_COLUMNS, "r", "ymd")
+    sample = sample_rows(attributed, state, rate, seed)
+    sinks.overwrite_partitions(sample, out, ["ymd"])
+    return spark.read.schema(sample.schema).parquet(out).select(*SAMPLE_COLUMNS, "r", "ymd")
 
 
 def sample_rows(attributed: DataFrame, state: DataFrame, rate: float = SAMPLE_RATE, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -253,9 +259,7 @@ def summary_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def wide_vocabularies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four vocabularies of the wide model, saved for the encoding and scoring jobs."""
     vocab = wide.build_vocabularies(summary_counts(spark, base_dir), read_table(spark, base_dir, "app_catalog"))
-    path = scratch_path(spark, "wide_vocabularies")
-    vocab.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return materialize(vocab, "wide_vocabularies")
 
 
 WIDE_VOCABULARIES_CTE = f"""
@@ -286,7 +290,7 @@ WIDE_VOCABULARIES_SQL = f"WITH {WIDE_VOCABULARIES_CTE} SELECT * FROM vocab"
 
 def vocabulary_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model and advertised-app vocabulary index of every attributed click."""
-    vocab = wide.build_vocabularies(summary_counts(spark, base_dir), read_table(spark, base_dir, "app_catalog"))
+    vocab = wide_vocabularies(spark, base_dir)
     clicks = attributed_rows(spark, base_dir).select("click_id", "model", "app_id").dropDuplicates(["click_id"])
     m = wide.index_with_vocabulary(clicks, vocab, "model", "model", "model_idx")
     a = wide.index_with_vocabulary(m, vocab, "app", "app_id", "app_idx")
@@ -305,14 +309,12 @@ LEFT JOIN vocab a ON a.vocab = 'app' AND a.value = c.app_id"""
 def weighted_bundle_bag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sampled click, history weights summed per vocabulary publisher app
     and per vocabulary category."""
-    vocab = wide.build_vocabularies(summary_counts(spark, base_dir), read_table(spark, base_dir, "app_catalog"))
-    return wide.weighted_bag(sample_enrichment(spark, base_dir), vocab)
+    return wide.weighted_bag(sample_enrichment(spark, base_dir), wide_vocabularies(spark, base_dir))
 
 
 def wide_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide sparse vector of each sampled click."""
-    vocab = wide.build_vocabularies(summary_counts(spark, base_dir), read_table(spark, base_dir, "app_catalog"))
-    return wide.wide_vectors(sample_enrichment(spark, base_dir), vocab)
+    return wide.wide_vectors(materialize(sample_enrichment(spark, base_dir), "enriched_sample"), wide_vocabularies(spark, base_dir))
 
 
 def random_holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:

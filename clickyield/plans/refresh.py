@@ -17,7 +17,7 @@ from clickyield.operators import attribution as attr
 from clickyield.plans import affinity_jobs, warehouse
 from clickyield.session import materialize, scratch_path
 from clickyield.sources import sinks
-from clickyield.sources.tables import day_window, latest_day, read_table, scan_days
+from clickyield.sources.tables import NO_DAY, day_window, latest_day, read_table, scan_days
 
 
 def refresh_day(spark: SparkSession, base_dir: str, store: str, day: dt.date) -> None:
@@ -31,7 +31,7 @@ def refresh_day(spark: SparkSession, base_dir: str, store: str, day: dt.date) ->
     clicks = scan_days(read_table(spark, base_dir, "ad_clicks"), start, end)
     callbacks = scan_days(read_table(spark, base_dir, "ad_callbacks"), start, end)
     attributed = materialize(attr.attribute_conversions(clicks, callbacks, extra=["callback_key"]), "attributed_days")
-    sinks.overwrite_partitions(attributed.select(*attr.ATTRIBUTED_COLUMNS), f"{store}/attributed", ["ymd", "h"])
+    sinks.replace_days(attributed.select(*attr.ATTRIBUTED_COLUMNS), f"{store}/attributed", ["ymd", "h"], start, end)
     warehouse.store_summaries(attr.conversion_counts(attributed), f"{store}/summaries")
     sinks.replace_table(read_table(spark, base_dir, "app_catalog"), f"{store}/catalog")
 
@@ -39,7 +39,7 @@ def refresh_day(spark: SparkSession, base_dir: str, store: str, day: dt.date) ->
     affinity_jobs.update_stored_day(spark, activity, f"{store}/affinity", day)
     state = affinity_jobs.stored_state(spark, f"{store}/affinity")
     sample = affinity_jobs.sample_rows(attributed, scan_days(state, start - dt.timedelta(days=1), end))
-    sinks.overwrite_partitions(sample, f"{store}/training_sample", ["ymd"])
+    sinks.replace_days(materialize(sample, "sample_days"), f"{store}/training_sample", ["ymd"], start, end)
 
 
 def stored_totals(spark: SparkSession, store: str) -> DataFrame:
@@ -69,7 +69,7 @@ def warehouse_daily_refresh(spark: SparkSession, base_dir: str, store: str | Non
     """Refresh the stored tables for the last two activity days, one after the
     other, and report what is stored."""
     store = store or scratch_path(spark, "warehouse")
-    last = latest_day(read_table(spark, base_dir, "device_activity"))
+    last = latest_day(read_table(spark, base_dir, "device_activity")) or NO_DAY
     for day in (last - dt.timedelta(days=1), last):
         refresh_day(spark, base_dir, store, day)
     return stored_totals(spark, store)

@@ -17,7 +17,7 @@ from clickyield.plans.sqlfrag import ATTRIBUTION_CTE, CONVERTED, half_up
 from clickyield.schemas import AD_CLICKS
 from clickyield.session import materialize, scratch_path
 from clickyield.sources import sinks
-from clickyield.sources.tables import day_window, latest_day, read_table, scan_days
+from clickyield.sources.tables import day_window, earliest_day, latest_day, read_table, scan_days
 
 
 def attributed_rows(spark: SparkSession, base_dir: str, keep_match_flag: bool = False) -> DataFrame:
@@ -27,6 +27,16 @@ def attributed_rows(spark: SparkSession, base_dir: str, keep_match_flag: bool =
     return attr.attribute_conversions(clicks, callbacks, keep_match_flag=keep_match_flag)
 
 
+def store_attributed_days(clicks: DataFrame, callbacks: DataFrame, out_path: str, start: dt.date, end: dt.date) -> None:
+    """Attribute the clicks of the days from ``start`` to ``end``, and make them the stored content of these days.
+
+    The callback scan is bounded to the click days plus the horizon, so callback
+    partitions outside the range are never read.  Days without clicks end up empty.
+    """
+    attributed = attr.attribute_conversions(scan_days(clicks, start, end), scan_days(callbacks, start, end + dt.timedelta(days=attr.HORIZON_DAYS)))
+    sinks.replace_days(attributed, out_path, ["ymd", "h"], start, end)
+
+
 def attribute_click_days(
     spark: SparkSession,
     base_dir: str,
@@ -36,19 +46,13 @@ def attribute_click_days(
 ) -> DataFrame:
     """The daily attribution run: re-credit the latest click days and store them.
 
-    ``days=None`` backfills every click day.  The callback scan is bounded to
-    the click days plus the horizon, so callback partitions outside the range
-    are never read.  Only the recomputed (ymd, h) partitions are replaced.
+    ``days=None`` backfills every click day.
     """
     clicks = read_table(spark, base_dir, "ad_clicks")
-    callbacks = read_table(spark, base_dir, "ad_callbacks")
-    if days is not None:
-        end_day = end_day or latest_day(clicks)
-        start, end = day_window(end_day, days)
-        clicks = scan_days(clicks, start, end)
-        callbacks = scan_days(callbacks, start, end + dt.timedelta(days=attr.HORIZON_DAYS))
-    attributed = attr.attribute_conversions(clicks, callbacks)
-    sinks.overwrite_partitions(attributed, out_path, ["ymd", "h"])
+    start, end = day_window(end_day or latest_day(clicks), days or 1)
+    if days is None:
+        start = earliest_day(clicks) or start
+    store_attributed_days(clicks, read_table(spark, base_dir, "ad_callbacks"), out_path, start, end)
     return sinks.read_back(spark, out_path, attributed_schema()).select(*attr.ATTRIBUTED_COLUMNS)
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 
 def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str], writers_per_partition: int | None = None) -> None:
@@ -37,6 +39,30 @@ def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str], writers_
     )
 
 
+def replace_days(df: DataFrame, path: str, keys: Sequence[str], start: dt.date, end: dt.date, day: str = "ymd") -> None:
+    """Make the rows of ``df`` the whole content of the days from ``start`` to ``end`` in a stored table.
+
+    Partitions of those days that ``df`` has no rows for are emptied, so nothing stays
+    of rows that are gone.  Other days are neither written nor touched.  A rerun after a
+    stop does all of it again.  ``df`` is computed twice if the table has such days
+    already, so hand over a stored one where that is dear.
+    """
+    spark = df.sparkSession
+    inside = F.col(day).between(F.lit(start), F.lit(end))
+    new = df.where(inside)
+    try:
+        stored = spark.read.schema(df.schema).parquet(path)
+        old = {tuple(r) for r in stored.where(inside).select(*keys).distinct().collect()}
+    except AnalysisException:
+        old = set()
+    gone = old - {tuple(r) for r in new.select(*keys).distinct().collect()} if old else old
+    overwrite_partitions(new, path, keys)
+    nothing = spark.createDataFrame([], StructType([f for f in df.schema.fields if f.name not in keys]))
+    for values in sorted(gone, key=str):
+        folder = [f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in zip(keys, values)]
+        nothing.write.mode("overwrite").parquet("/".join([path.rstrip("/"), *folder]))
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a whole table with the result of a query."""
     df.write.mode("overwrite").parquet(path)

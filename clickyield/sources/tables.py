@@ -32,8 +32,16 @@ def scan_days(df: DataFrame, start: dt.date | str | None, end: dt.date | str | N
     return df
 
 
-def day_window(end: dt.date, days: int) -> tuple[dt.date, dt.date]:
-    """The ``days`` calendar days ending on ``end``, both ends included."""
+# Stands for the latest day of a table without rows: no window around it has any.
+NO_DAY = dt.date(1970, 1, 1)
+
+
+def day_window(end: dt.date | None, days: int) -> tuple[dt.date, dt.date]:
+    """The ``days`` calendar days ending on ``end``, both ends included.
+
+    ``end`` is None for a table without rows, as ``latest_day`` returns it.
+    """
+    end = end or NO_DAY
     return end - dt.timedelta(days=days - 1), end
 
 

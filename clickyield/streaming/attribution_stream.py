@@ -9,8 +9,8 @@ in either stream are dropped within the watermark.
 
 Progress and join state live in the checkpoint folder, and the file sink
 commits each micro-batch once, so a restarted query neither loses nor
-repeats rows.  When the input is finished, ``flush_unmatched`` appends the
-clicks that are still waiting (their horizon has not passed yet).
+repeats rows.  Clicks that are still waiting (their horizon has not passed yet) are
+added to the table when it is read.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from clickyield.operators.attribution import ATTRIBUTED_SOURCES, HORIZON_DAYS
 from clickyield.schemas import AD_CALLBACKS, AD_CLICKS
@@ -35,6 +34,10 @@ OUTPUT_COLUMNS = [
     "ymd",
     "h",
 ]
+OUTPUT_SCHEMA = (
+    "click_id string, source int, media_bundle string, app_id string, device_id string, "
+    "revenue double, install_conversion int, event_conversion int, ymd date, h int"
+)
 
 
 def read_stream(spark: SparkSession, folder: str, schema, name_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -95,40 +98,19 @@ def start(clicks: DataFrame, callbacks: DataFrame, out_path: str, checkpoint: st
     )
 
 
-def attributed_table(spark: SparkSession, out_path: str) -> DataFrame:
-    """Rows committed by the stream (``out_path/stream``, read through the
-    sink's own log) plus rows flushed at the end (``out_path/final``)."""
-    stream = spark.read.parquet(f"{out_path}/stream").select(*OUTPUT_COLUMNS)
-    try:
-        final = spark.read.parquet(f"{out_path}/final").select(*OUTPUT_COLUMNS)
-    except AnalysisException:
-        return stream
-    return stream.unionByName(final)
+def waiting_clicks(clicks: DataFrame, written: DataFrame) -> DataFrame:
+    """Clicks that the stream has no row for yet, with NULL callback fields.
 
-
-def flush_unmatched(spark: SparkSession, clicks: DataFrame, out_path: str) -> None:
-    """At the end of the input, append the clicks that have no row yet, with
-    NULL callback fields.  Clicks already written are left out, so running
-    it twice adds nothing."""
-    written = attributed_table(spark, out_path).select("click_id").distinct()
+    Their callbacks can still come, so these rows are never stored: they are worked out
+    from what the stream has written whenever the table is read.
+    """
     pending = (
         clicks.where(F.col("source").isin(list(ATTRIBUTED_SOURCES)))
         .dropDuplicates(["click_id"])
-        .join(written, "click_id", "left_anti")
-    )
-    rows = pending.select(
-        "click_id",
-        "source",
-        "media_bundle",
-        "app_id",
-        "device_id",
-        F.lit(None).cast("double").alias("revenue"),
-        F.lit(None).cast("int").alias("install_conversion"),
-        F.lit(None).cast("int").alias("event_conversion"),
-        "ymd",
-        "h",
+        .join(written.select("click_id").distinct(), "click_id", "left_anti")
     )
-    rows.write.mode("append").parquet(f"{out_path}/final")
+    missing = {"revenue": "double", "install_conversion": "int", "event_conversion": "int"}
+    return pending.select(*[F.lit(None).cast(missing[c]).alias(c) if c in missing else F.col(c) for c in OUTPUT_COLUMNS])
 
 
 def run(
@@ -141,11 +123,15 @@ def run(
     callback_glob: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Consume both streams to the end, flush, and return the attributed rows."""
+    """Consume what both folders hold by now, and return the attributed rows.
+
+    Run it again when more files have come: it goes on from the checkpoint.
+    """
     clicks = read_stream(spark, click_folder, AD_CLICKS, click_glob, files_per_batch)
     callbacks = read_stream(spark, callback_folder, AD_CALLBACKS, callback_glob, files_per_batch)
     query = start(clicks, callbacks, out_path, checkpoint)
     query.awaitTermination()
     batch_clicks = spark.read.schema(AD_CLICKS).option("pathGlobFilter", click_glob or "*").parquet(click_folder)
-    flush_unmatched(spark, batch_clicks, out_path)
-    return attributed_table(spark, out_path)
+    # The folder is read through the stream's own log, which lists each finished batch once.
+    written = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{out_path}/stream")
+    return written.unionByName(waiting_clicks(batch_clicks, written))

@@ -18,7 +18,7 @@ def _land_by_day(df, folder):
         df.where(F.col("ymd") == F.lit(day)).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{day}")
 
 
-def _flat_copy(spark, src, dest):
+def _flat_copy(spark, src, dest, days=slice(None)):
     """Copy the per-day files into one landing folder, stamping each later day
     with a later modification time: a file stream picks files in arrival
     (modification time) order, as a landing folder fills day by day."""
@@ -28,7 +28,7 @@ def _flat_copy(spark, src, dest):
 
     os.makedirs(dest, exist_ok=True)
     start = time.time() - 100000
-    for i, d in enumerate(sorted(glob.glob(f"{src}/*"))):
+    for i, d in list(enumerate(sorted(glob.glob(f"{src}/*"))))[days]:
         for f in glob.glob(f"{d}/*.parquet"):
             target = f"{dest}/{os.path.basename(d)}-{os.path.basename(f)}"
             shutil.copy(f, target)
@@ -41,8 +41,8 @@ def test_stream_attribution_equals_batch_with_restart(spark, tmp_path):
     callbacks = read_table(spark, base, "ad_callbacks")
     _land_by_day(clicks, str(tmp_path / "c_days"))
     _land_by_day(callbacks, str(tmp_path / "b_days"))
-    _flat_copy(spark, str(tmp_path / "c_days"), str(tmp_path / "clicks"))
-    _flat_copy(spark, str(tmp_path / "b_days"), str(tmp_path / "callbacks"))
+    land = lambda days: [_flat_copy(spark, str(tmp_path / a), str(tmp_path / b), days) for a, b in (("c_days", "clicks"), ("b_days", "callbacks"))]
+    land(slice(25))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
 
     # First run: stop after a few micro-batches.
@@ -59,7 +59,11 @@ def test_stream_attribution_equals_batch_with_restart(spark, tmp_path):
     while q.lastProgress is None or q.lastProgress["batchId"] < 5:
         q.awaitTermination(0.5)
     q.stop()
-    got = attribution_stream.run(spark, str(tmp_path / "clicks"), str(tmp_path / "callbacks"), out, ckpt, files_per_batch=1)
+    folders = str(tmp_path / "clicks"), str(tmp_path / "callbacks")
+    attribution_stream.run(spark, *folders, out, ckpt, files_per_batch=5)
+    # More days arrive, with callbacks of clicks that had none when the table was read.
+    land(slice(25, None))
+    got = attribution_stream.run(spark, *folders, out, ckpt, files_per_batch=5)
     want = attribution.attribute_conversions(clicks, callbacks).select(*attribution_stream.OUTPUT_COLUMNS)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
