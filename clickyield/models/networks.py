@@ -3,8 +3,9 @@
 Rows are assigned to shards by a hash of their id and stay on the executors.
 Each round broadcasts the current weights; every shard runs one epoch of
 mini-batch Adam on its rows inside an Arrow-batched task and returns its
-weights and row count; the driver averages the weights by row count
-(federated averaging).  Only weights ever travel to the driver.
+weights and row count.  Tasks add the weights up, in several steps where there
+are many shards, so a bounded number of sums reaches the driver, which makes
+the average by row count of them (federated averaging).
 
 Two models:
 
@@ -22,15 +23,15 @@ from __future__ import annotations
 
 import io
 import sys
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickyield.session import materialize
+
 # Task functions here are shipped with their code, so executors need numpy and
 # pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -335,23 +336,33 @@ def _matrix(batches, col: str) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros((0, 0))
 
 
-@dataclass
-class Shards:
-    """Training rows spread over hash shards, ready for repeated rounds."""
+# Sets of weights that one task adds up; the driver gets as many at most.
+WEIGHTS_PER_TASK = 32
+
 
-    df: DataFrame
+def _add_weights(batches):
+    """Sum the weights, rows and losses of many shards into one row."""
+    total: dict = {}
+    rows, loss = 0, 0.0
+    for b in batches:
+        for blob, n, l in zip(b.column("blob").to_pylist(), b.column("rows").to_pylist(), b.column("loss").to_pylist()):
+            rows, loss = rows + n, loss + l
+            for k, v in unpack(blob).items():
+                total[k] = total.get(k, 0) + v
+    if total:
+        yield _weights_row(total, rows, loss)
 
-    @classmethod
-    def of(cls, df: DataFrame, key: str, shards: int) -> Shards:
-        return cls(df.repartition(shards, F.xxhash64(F.col(key))))
 
+def _weights_row(weights: dict, rows: int, loss: float) -> pa.RecordBatch:
+    types = pa.schema([("blob", pa.binary()), ("rows", pa.int64()), ("loss", pa.float64())])
+    return pa.RecordBatch.from_pydict({"blob": [pack(weights)], "rows": [rows], "loss": [loss]}, schema=types)
 
-def _train_round(shards: Shards, blob: bytes, kind: str, epoch: int, trainable: list[str]) -> dict:
-    spark = shards.df.sparkSession
+
+def _train_round(shards: DataFrame, blob: bytes, kind: str, epoch: int, trainable: list[str]) -> dict:
+    spark = shards.sparkSession
     bc = spark.sparkContext.broadcast(blob)
 
     def run(batches):
-        import pyarrow as pa_local
         from pyspark import TaskContext
 
         batches = list(batches)
@@ -383,30 +394,25 @@ def _train_round(shards: Shards, blob: bytes, kind: str, epoch: int, trainable:
             opt.step(p, {k: g[k] for k in trainable if k in g})
             total += loss
             steps += 1
-        yield pa_local.RecordBatch.from_pydict(
-            {"blob": [pack(p)], "rows": [n if steps else 0], "loss": [total / steps if steps else 0.0]},
-            schema=pa_local.schema([("blob", pa_local.binary()), ("rows", pa_local.int64()), ("loss", pa_local.float64())]),
-        )
-
-    results = shards.df.mapInArrow(run, ROUND_SCHEMA).collect()
+        if n:
+            yield _weights_row({k: v * float(n) for k, v in p.items()}, n, total / steps * n)
+
+    sums = materialize(shards.mapInArrow(run, ROUND_SCHEMA), "shard-weights")
+    count = sums.count()
+    while count > WEIGHTS_PER_TASK:
+        count = -(-count // WEIGHTS_PER_TASK)
+        sums = materialize(sums.repartition(count).mapInArrow(_add_weights, ROUND_SCHEMA), "shard-weights")
+    found = [row for batch in _add_weights(sums.toArrow().to_batches()) for row in batch.to_pylist()]
     bc.unpersist()
-    used = [r for r in results if r.rows > 0]
-    if not used:
-        return {"params": unpack(blob), "loss": float("nan")}
-    total = sum(r.rows for r in used)
-    acc: dict = {}
-    for r in used:
-        w = r.rows / total
-        for k, v in unpack(r.blob).items():
-            acc[k] = acc.get(k, 0) + w * v.astype(float)
     base = unpack(blob)
-    for k in base:
-        if k in ("layers", "latent"):
-            acc[k] = base[k]
-    return {"params": acc, "loss": sum(r.loss * r.rows for r in used) / total}
+    if not found:
+        return {"params": base, "loss": float("nan")}
+    rows = found[0]["rows"]
+    mean = {k: v / rows for k, v in unpack(found[0]["blob"]).items()}
+    return {"params": mean | {k: base[k] for k in ("layers", "latent") if k in base}, "loss": found[0]["loss"] / rows}
 
 
-def train(shards: Shards, params: dict, kind: str, epochs: int, trainable: list[str] | None = None) -> tuple[dict, list[float]]:
+def train(shards: DataFrame, params: dict, kind: str, epochs: int, trainable: list[str] | None = None) -> tuple[dict, list[float]]:
     """Run ``epochs`` rounds of federated averaging; returns weights and the loss per round."""
     trainable = trainable or [k for k in params if k not in ("layers", "latent") and not k.endswith(("_rm", "_rv"))]
     losses = []

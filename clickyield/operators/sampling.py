@@ -83,3 +83,31 @@ def shuffle_rows(df: DataFrame, key: Column, seed: int = 221, partitions: int |
     keyed = df.withColumn("r", uniform_hash(key, seed))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return keyed.repartitionByRange(n, "r").sortWithinPartitions("r")
+
+
+def normal_draws(key: Column, size: int, seed: int) -> Column:
+    """``size`` independent standard normal numbers that depend on ``key``, place and seed only."""
+
+    def uniform(i: Column, part: int) -> Column:
+        # 53 bits of a hash, and half a step so that 0 never occurs.
+        return (F.xxhash64(F.lit(seed), key, i, F.lit(part)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") + 0.5) / float(1 << 53)
+
+    # The Box-Muller transform of two uniform numbers.
+    return F.transform(F.sequence(F.lit(1), F.lit(size)), lambda i: F.sqrt(-2 * F.log(uniform(i, 0))) * F.cos(2 * F.pi() * uniform(i, 1)))
+
+
+def epoch_batches(rows: DataFrame, key: str, epochs: int, size: int, seed: int) -> DataFrame:
+    """``epoch, batch, place`` and ``key``: all rows dealt into batches of ``size``, in an order of its own for each epoch.
+
+    Orders depend on the keys and the seed only.  A last batch that isn't full is
+    left out.  Rows are numbered over all epochs at once, in buckets.
+    """
+    n = rows.count()
+    order = F.xxhash64(F.lit(seed), "epoch", F.col(key)).alias("_order")
+    copies = rows.select(F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), key).select("epoch", order, key)
+    at = F.col("_at") % max(n, 1)
+    return (
+        with_positions(copies, ["epoch", "_order", key], "_at")
+        .where(at < n - n % size)
+        .select("epoch", (F.floor(at / size) + 1).alias("batch"), (at % size + 1).cast("int").alias("place"), key)
+    )

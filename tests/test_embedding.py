@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickyield.models import networks
-from clickyield.operators import embedding
+from clickyield.operators import embedding, sampling
 from clickyield.plans import embedding_jobs
+from clickyield.session import materialize
 
 
 @pytest.fixture(scope="module")
@@ -163,11 +164,52 @@ def test_gradients_match_finite_differences(kind):
 def test_distributed_training_lowers_the_loss(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = embedding_jobs.feature_standardize(spark, base).select("row_id", F.col("features").alias("x"), "label")
-    shards = networks.Shards.of(rows, "row_id", 4)
+    shards = rows.repartition(4, "row_id")
     params = networks.init_autoencoder(24)
     _, losses = networks.train(shards, params, "reconstruct", 6)
     assert losses[-1] < losses[0]
     vae_rows = embedding_jobs.unit_scaled(embedding_jobs.numeric_table_load(spark, base))
-    vshards = networks.Shards.of(vae_rows.select("row_id", F.col("features").alias("x"), "label"), "row_id", 4)
+    vshards = vae_rows.select("row_id", F.col("features").alias("x"), "label").repartition(4, "row_id")
     _, vlosses = networks.train(vshards, networks.init_vae(24), "vae", 6)
     assert vlosses[-1] < vlosses[0]
+
+
+def test_weights_are_added_on_executors(spark, monkeypatch):
+    """The average is the same in one step and in several."""
+    draw = np.random.default_rng(2)
+    rows = spark.createDataFrame([(i, draw.normal(size=4).tolist(), i % 2) for i in range(60)], "row_id long, x array<double>, label int")
+    shards = materialize(rows.repartition(6, "row_id").sortWithinPartitions("row_id"), "shards").repartition(6, "row_id").sortWithinPartitions("row_id")
+    found = []
+    for at_once in (32, 2):
+        monkeypatch.setattr(networks, "WEIGHTS_PER_TASK", at_once)
+        found.append(networks.train(shards, networks.init_autoencoder(4), "reconstruct", 1))
+    assert found[0][1] == pytest.approx(found[1][1])
+    assert all(np.allclose(found[0][0][k], found[1][0][k]) for k in found[0][0])
+
+
+def test_vae_reconstruction(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    found = embedding_jobs.vae_reconstruction(spark, base).toPandas()
+    x, mu, sigma, z, y = (np.stack(found[c]) for c in ("x", "mu", "sigma", "z", "y"))
+    assert found["row_id"].is_unique and len(found) == spark.read.parquet(f"{base}/numeric_rows.parquet").count()
+    assert all(v.shape == x.shape == (len(found), 24) for v in (mu, sigma, z, y))
+    assert (sigma > 0).all() and (y >= 0).all() and (y <= 1).all()
+    draws = (z - mu) / sigma
+    assert abs(draws.mean()) < 4 / np.sqrt(draws.size) and abs(draws.std() - 1) < 0.02
+    assert np.abs(np.corrcoef(draws.T) - np.eye(24)).max() < 5 / np.sqrt(len(found))
+    clipped = np.clip(y, 1e-8, 1 - 1e-8)
+    assert (x * np.log(clipped) + (1 - x) * np.log(1 - clipped)).sum(axis=1).mean() > 24 * np.log(0.5)
+
+
+def test_epoch_batches(spark):
+    rows = spark.range(1017).withColumnRenamed("id", "row_id")
+    deal = lambda df, seed: df.orderBy("epoch", "batch", "place").collect() if seed is None else deal(sampling.epoch_batches(df, "row_id", 3, 50, seed), None)
+    found = deal(rows, 1)
+    assert found == deal(rows.orderBy(F.rand(4)).repartition(5), 1) != deal(rows, 2)
+    orders = [[r["row_id"] for r in found if r["epoch"] == e] for e in (1, 2, 3)]
+    assert [(r["epoch"], r["batch"], r["place"]) for r in found] == [(e, b, p) for e in (1, 2, 3) for b in range(1, 21) for p in range(1, 51)]
+    for order, following in zip(orders, orders[1:] + [range(1017)]):
+        place = {row: i for i, row in enumerate(following)}
+        shared = [(i, place[row]) for i, row in enumerate(order) if row in place]
+        assert len(set(order)) == 1000 and abs(np.corrcoef(np.array(shared).T)[0, 1]) < 5 / np.sqrt(len(shared))
+    assert sampling.epoch_batches(rows.limit(0), "row_id", 3, 50, 1).collect() == []
