@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +20,10 @@ OWN_SYMBOLS, ENDINGS = 8192, 2048
 END = OWN_SYMBOLS + ENDINGS
 # Words whose counts travel with the tasks; the others' are joined.
 FREQUENT = 1 << 17
-# Training cuts long documents here, which bounds the memory of the backward pass.
-SEGMENT = 512
-WARM_UP_DOCUMENTS, WARM_UP_ROUNDS, ROUNDS = 1000, 12, 2
+# Symbols that one backward pass holds in memory; only longer texts are trained on in parts.
+SYMBOLS_AT_ONCE = 1 << 18
+# Training ends when a round raises the mean log10 probability of a token by less, or after so many rounds.
+SETTLED, ROUNDS = 0.001, 8
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -130,85 +132,111 @@ def log_likelihood(model: Model, symbols: np.ndarray, starts: np.ndarray, length
 
 
 def expected_counts(model: Model, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Expected starts, moves and emissions (one Baum-Welch pass) over the given sequences."""
+    """Expected starts, moves and emissions (one Baum-Welch pass) over the given sequences, and their log10 probability.
+
+    The rows of a step follow those of the step before it, so that all but the
+    recursions themselves is done for all steps at once.
+    """
     order, running = _by_length(lengths)
-    begin = starts[order]
-    states, scales, seen = [], [], []
-    for step, n in enumerate(running.tolist()):
-        seen.append(model.emit[symbols[begin[:n] + step]])
-        now = seen[-1] * (states[-1][:n] @ model.move if states else model.start)
-        scales.append(now.sum(axis=1, keepdims=True))
-        states.append(now / scales[-1])
-    move, emit = np.zeros_like(model.move), np.zeros_like(model.emit)
-    later, shares, order_of = np.ones((0, STATES)), [], []
-    for step in range(len(running) - 1, -1, -1):
-        n, after = running[step], len(later)
-        back = np.ones((n, STATES))
-        if after:
-            ahead = seen.pop() * later / scales.pop()
-            move += states[step][:after].T @ ahead
-            back[:after] = ahead @ model.move.T
-        shares.append(states.pop() * back)
-        order_of.append(symbols[begin[:n] + step])
-        later = back
-    if shares:
-        share, seen_at = np.concatenate(shares), np.concatenate(order_of)
-        for state in range(STATES):
-            emit[:, state] = np.bincount(seen_at, share[:, state], minlength=len(emit))
-    return shares[-1].sum(axis=0) if shares else np.zeros(STATES), move * model.move, emit
-
-
-def _sequences(encoded: pd.Series) -> list[np.ndarray]:
-    return [np.frombuffer(symbols, "<u2") for symbols in encoded]
-
-
-def _segments(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All symbols, and where the segments of at most ``SEGMENT`` of them start and how long they are."""
-    ends = np.cumsum([len(s) for s in sequences])
-    starts = np.concatenate([np.arange(end - len(s), end, SEGMENT) for s, end in zip(sequences, ends)])
-    return np.concatenate(sequences), starts, np.diff(starts, append=ends[-1])
-
-
-def train(training: DataFrame, seed: int = 7) -> Model:
-    """Fit the model by Baum-Welch: a warm-up on a sample, then passes over all training documents.
-
-    ``training`` has ``row, symbols``, the latter as 16-bit integers.  The warm-up
-    takes at most ``WARM_UP_DOCUMENTS`` documents, by their row keys, and the first ``SEGMENT`` words of each, and only finds a starting
-    point.  In each pass, tasks sum expected counts over their documents, and
-    Spark adds them up by symbol, so what reaches the driver has a fixed size.
+    if not len(running):
+        return np.zeros(STATES), np.zeros_like(model.move), np.zeros_like(model.emit), 0.0
+    ends = np.cumsum(running)
+    begins = ends - running
+    step = np.repeat(np.arange(len(running)), running)
+    symbol = symbols[starts[order][np.arange(ends[-1]) - begins[step]] + step]
+    seen = model.emit[symbol]
+    state, scale, one = np.empty_like(seen), np.empty(len(seen)), np.ones(STATES)
+    spans = list(zip(begins.tolist(), ends.tolist()))
+    for i, (a, b) in enumerate(spans):
+        now = state[a:b]
+        if i:
+            before = spans[i - 1][0]
+            np.matmul(state[before : before + b - a], model.move, out=now)
+        else:
+            now[:] = model.start
+        now *= seen[a:b]
+        np.matmul(now, one, out=scale[a:b])
+        now /= scale[a:b, None]
+    ahead = seen / scale[:, None]
+    back, backwards = np.ones_like(seen), np.ascontiguousarray(model.move.T)
+    for i in range(len(spans) - 1, 0, -1):
+        (a, b), before = spans[i], spans[i - 1][0]
+        ahead[a:b] *= back[a:b]
+        np.matmul(ahead[a:b], backwards, out=back[before : before + b - a])
+    first = running[0]
+    came_from = np.arange(first, len(seen)) - running[step[first:] - 1]
+    move = model.move * (state[came_from].T @ ahead[first:])
+    state *= back
+    emit = np.stack([np.bincount(symbol, share, minlength=len(model.emit)) for share in state.T], axis=1)
+    return state[:first].sum(axis=0), move, emit, np.log10(scale).sum()
+
+
+def _batches(encoded: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Symbols, starts and lengths of all texts, those of like length together and at most ``SYMBOLS_AT_ONCE`` at once."""
+    sequences = [np.frombuffer(data, "<u2") for data in encoded]
+    parts = [s[at : at + SYMBOLS_AT_ONCE] for s in sequences for at in range(0, len(s), SYMBOLS_AT_ONCE)]
+    parts.sort(key=len, reverse=True)
+    while parts:
+        lengths = np.array([len(part) for part in parts])
+        n = max(1, int(np.searchsorted(np.cumsum(lengths), SYMBOLS_AT_ONCE, "right")))
+        yield np.concatenate(parts[:n]), np.cumsum(lengths[:n]) - lengths[:n], lengths[:n]
+        parts = parts[n:]
+
+
+def _sum_tables(training: DataFrame, count: Callable[[pd.Series], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The sum of the tables that ``count`` makes of all batches of ``symbols``; Spark adds them up row by row."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(shape)
+        for rows in batches:
+            total += count(rows["symbols"])
+        used = np.flatnonzero(total.any(axis=1))
+        yield pd.DataFrame({"row": used, **{f"s{i}": total[used, i] for i in range(shape[1])}})
+
+    columns = [f"s{i}" for i in range(shape[1])]
+    found = training.select("symbols").mapInPandas(add, "row int, " + ", ".join(f"{c} double" for c in columns))
+    found = found.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
+    table = np.zeros(shape)
+    table[found["row"].to_numpy(np.int64)] = found[columns].to_numpy()
+    return table
+
+
+def _drawn_emissions(encoded: pd.Series) -> np.ndarray:
+    """A starting point: each text deals its symbols to the states by shares of its own, which a checksum of it draws."""
+    shares = np.stack([np.random.default_rng(zlib.crc32(data)).dirichlet(np.full(STATES, 0.3)) for data in encoded])
+    symbols = np.frombuffer(b"".join(encoded), "<u2")
+    lengths = encoded.map(len).to_numpy() // 2
+    return np.stack([np.bincount(symbols, np.repeat(share, lengths), minlength=END + 1) for share in shares.T], axis=1)
+
+
+def train(training: DataFrame) -> tuple[Model, list[float]]:
+    """Fit the model by Baum-Welch; also returns the log10 probability of all texts before each round.
+
+    ``training`` has ``symbols``, the texts as 16-bit integers.  Every round, and the
+    starting point, covers all of them whole.  Tasks sum
+    expected counts over their documents, and Spark adds them up by symbol, so what
+    reaches the driver has a fixed size.
     """
-    sample = training.select("row", F.substring("symbols", 1, 2 * SEGMENT).alias("symbols")).orderBy("row").limit(WARM_UP_DOCUMENTS).toPandas()
-    if not len(sample):
-        return Model.of(np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((END + 1, STATES)))
-    sequences = _sequences(sample["symbols"])
-    batch = _segments(sequences)
-    emit = np.zeros((END + 1, STATES))
-    rng = np.random.default_rng(seed)
-    for sequence in sequences:
-        np.add.at(emit, sequence, rng.dirichlet(np.full(STATES, 0.3)))
+    emit = _sum_tables(training, _drawn_emissions, (END + 1, STATES))
     model = Model.of(np.ones(STATES), np.ones((STATES, STATES)) + 50 * np.eye(STATES), emit)
-    for _ in range(WARM_UP_ROUNDS):
-        model = Model.of(*expected_counts(model, *batch))
-
+    found: list[float] = []
     for _ in range(ROUNDS):
         now = training.sparkSession.sparkContext.broadcast(model)
 
-        def expect(batches: Iterator[pd.DataFrame], now=now) -> Iterator[pd.DataFrame]:
-            sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((END + 1, STATES))]
-            for rows in batches:
-                for at in range(0, len(rows), 500):
-                    part = expected_counts(now.value, *_segments(_sequences(rows["symbols"].iloc[at : at + 500])))
-                    sums = [a + b for a, b in zip(sums, part)]
-            table = np.vstack([sums[2], sums[1], sums[0]])
-            used = np.flatnonzero(table.sum(axis=1))
-            yield pd.DataFrame({"row": used, **{f"s{i}": table[used, i] for i in range(STATES)}})
+        def expect(encoded: pd.Series, now=now) -> np.ndarray:
+            table = np.zeros((END + 3 + STATES, STATES))
+            for batch in _batches(encoded):
+                start, move, emit, total = expected_counts(now.value, *batch)
+                table += np.vstack([emit, move, start, [total, *[0.0] * (STATES - 1)]])
+            return table
 
-        found = training.select("symbols").mapInPandas(expect, "row int, " + ", ".join(f"s{i} double" for i in range(STATES)))
-        total = found.groupBy("row").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(STATES)]).toPandas()
-        table = np.zeros((END + 2 + STATES, STATES))
-        table[total["row"].to_numpy(np.int64)] = total.drop(columns="row").to_numpy()
-        model = Model.of(table[-1], table[END + 1 : -1], table[: END + 1])
-    return model
+        table = _sum_tables(training, expect, (END + 3 + STATES, STATES))
+        tokens = table[: END + 1].sum()
+        found.append(table[-1, 0])
+        model = Model.of(table[-2], table[END + 1 : -2], table[: END + 1])
+        if not tokens or len(found) > 1 and found[-1] - found[-2] < SETTLED * tokens:
+            break
+    return model, found
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -242,7 +270,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(out, columns=["n_tokens", "n_known", "frequent", "own", "symbols", "rare"])
 
     encoded = materialize(docs.select("doc_id", row_key().alias("row"), encode("text").alias("s")).select("doc_id", "row", "s.*"), "symbols")
-    model = docs.sparkSession.sparkContext.broadcast(train(encoded.where(~held_out()).select("row", "symbols")))
+    model = docs.sparkSession.sparkContext.broadcast(train(encoded.where(~held_out()))[0])
 
     @F.pandas_udf("double")
     def likelihood(encoded: pd.Series) -> pd.Series:

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import re
@@ -371,10 +372,41 @@ def test_forward_recursion_sums_over_paths():
         for symbol in sequence[1:]:
             state = (state @ model.move) * model.emit[symbol]
         assert value == pytest.approx(math.log10(state.sum()))
-    before = found.sum()
-    for _ in range(3):
-        model = language_model.Model.of(*language_model.expected_counts(model, flat, np.cumsum(lengths) - lengths, lengths))
-    assert model.emit.sum(axis=0) == pytest.approx(1) and np.isfinite(before)
+    *_, total = language_model.expected_counts(model, flat, np.cumsum(lengths) - lengths, lengths)
+    assert total == pytest.approx(found.sum())
+
+
+def test_expected_counts_match_all_paths():
+    """Every path of states through a short text, weighted by its probability."""
+    rng = np.random.default_rng(4)
+    k, text = language_model.STATES, [1, 0, 2, 1]
+    model = language_model.Model.of(rng.random(k), rng.random((k, k)), rng.random((3, k)))
+    start, move, emit = np.zeros(k), np.zeros((k, k)), np.zeros((3, k))
+    for path in itertools.product(range(k), repeat=len(text)):
+        p = model.start[path[0]] * math.prod(model.move[a, b] for a, b in zip(path, path[1:])) * math.prod(model.emit[x, s] for x, s in zip(text, path))
+        start[path[0]] += p
+        for a, b in zip(path, path[1:]):
+            move[a, b] += p
+        for x, s in zip(text, path):
+            emit[x, s] += p
+    found = language_model.expected_counts(model, np.array(text), np.array([0]), np.array([4]))
+    for expected, counts in zip((start, move, emit), found):
+        assert np.allclose(counts, expected / start.sum())
+
+
+def test_training_never_lowers_the_likelihood(spark, docs, monkeypatch):
+    """Whole texts in every round, also where one is cut into parts; the little that each state keeps of all symbols counts too."""
+    monkeypatch.setattr(language_model, "SETTLED", -1.0)
+    texts = [np.array([zlib.crc32(w.lower().encode()) % 300 for w in words(text)] + [language_model.END], "<u2") for text in docs["text"]]
+    table = spark.createDataFrame([(t.tobytes(),) for t in texts], "symbols binary")
+    models, of = [], language_model.Model.of
+    monkeypatch.setattr(language_model.Model, "of", lambda *counts: models.append(of(*counts)) or models[-1])
+    _, found = language_model.train(table)
+    overall = np.bincount(np.concatenate(texts), minlength=language_model.END + 1) + 0.1
+    kept = [20 * (overall / overall.sum() * np.log10(m.emit).T).sum() + 0.1 * (np.log10(m.start).sum() + np.log10(m.move).sum()) for m in models]
+    totals = [a + b for a, b in zip(found, kept)]
+    assert len(found) == language_model.ROUNDS and all(b > a - 1e-6 * abs(a) for a, b in zip(totals, totals[1:]))
+    assert found[-1] > found[0]
 
 
 def test_repeats_match_plain_version(spark, folder, docs):
