@@ -12,49 +12,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickyield.llm.components import connected_components
-from clickyield.llm.text import batch_function, mix, row_key, shingles
+from clickyield.llm.text import batch_function, mix, row_key, shingle_sets, shingles
 from clickyield.session import materialize
 
 # 32 bands of 5 values: two texts of similarity 0.8 share no band once in 300,000 times.
 BANDS, ROWS = 32, 5
 STEP = np.uint64(0x9E3779B97F4A7C15)
+# Characters of the texts whose signatures are made together, which takes about 30 MB.
+SIGNED_AT_ONCE = 1_000_000
 # Shingles compared in one task; larger groups are compared block by block.
 BLOCK_SHINGLES = 4_000_000
 
 
-def super_minhash(items: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
-    """A signature of a set of hashes; two sets agree in a value as often as their similarity says.
+def super_minhash(sets: list[np.ndarray], size: int = BANDS * ROWS) -> np.ndarray:
+    """A signature of each set of hashes; two sets agree in a value as often as their similarity says.
 
     Each item visits all places in an order of its own, with a value that
-    grows with every visit, and a place keeps its least value.  Once every place
-    has a value of the current visit or an earlier one, no later visit can
-    lower any, so large sets stop after the first.
+    grows with every visit, and a place keeps its least value.  Once every place of a
+    set has a value of the current visit or an earlier one, no later visit can
+    lower any, so that set is done; large sets are after the first.  All sets make their
+    visits together.
     """
-    out = np.full(size, np.iinfo(np.uint64).max, np.uint64)
-    orders, rows = None, np.arange(len(items))
-    for visit in range(size if len(items) else 0):
+    out = np.full((len(sets), size), np.iinfo(np.uint64).max, np.uint64)
+    items = np.concatenate([np.zeros(0, np.uint64), *sets])
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    orders = None
+    for visit in range(size):
         draw = mix(items + np.uint64(int(STEP) * (visit + 1) % (1 << 64)))
         at = visit + ((draw >> np.uint64(32)) * np.uint64(size - visit) >> np.uint64(32)).astype(np.int64)
+        rows = np.arange(len(items))
         place = at if orders is None else orders[rows, at]
-        np.minimum.at(out, place, (np.uint64(visit) << np.uint64(56)) | (mix(draw) >> np.uint64(8)))
-        if int(out.max()) < (visit + 1) << 56:
+        np.minimum.at(out.reshape(-1), owner * size + place, (np.uint64(visit) << np.uint64(56)) | (mix(draw) >> np.uint64(8)))
+        going = (out.max(axis=1) >= np.uint64((visit + 1) << 56))[owner]
+        if not going.any():
             break
-        if orders is None:
-            orders = np.tile(np.arange(size, dtype=np.uint8), (len(items), 1))
-        orders[rows, at] = orders[:, visit]
+        items, owner, at = items[going], owner[going], at[going]
+        orders = np.tile(np.arange(size, dtype=np.uint8), (len(items), 1)) if orders is None else orders[going]
+        orders[np.arange(len(items)), at] = orders[:, visit]
     return out
 
 
 @batch_function("n_shingles long, set_key long, bands array<long>")
 def _profile(texts: pd.Series, widths: pd.Series) -> pd.DataFrame:
-    out = []
-    for text, width in zip(texts, widths):
-        items = shingles(text, width)
-        values = super_minhash(items).reshape(BANDS, ROWS)
-        bands = np.arange(BANDS, dtype=np.uint64)
+    out: list[tuple] = []
+    texts, width = texts.tolist(), int(widths.iloc[0]) if len(widths) else 1
+    # Parts of about equal length, by the characters before each text.
+    part = np.cumsum([len(text or "") for text in texts]) // SIGNED_AT_ONCE
+    for here in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
+        sets = shingle_sets([texts[i] for i in here], width)
+        values = super_minhash(sets).reshape(len(sets), BANDS, ROWS)
+        bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
         for i in range(ROWS):
-            bands = mix(bands * STEP + values[:, i])
-        out.append((len(items), np.uint64(xxhash.xxh3_64_intdigest(items.tobytes())).view(np.int64), bands.view(np.int64)))
+            bands = mix(bands * STEP + values[:, :, i])
+        for items, own in zip(sets, bands.view(np.int64)):
+            out.append((len(items), np.uint64(xxhash.xxh3_64_intdigest(items.tobytes())).view(np.int64), own))
     return pd.DataFrame(out, columns=["n_shingles", "set_key", "bands"])
 
 

@@ -79,7 +79,20 @@ def shingles(text: str | None, width: int = 4) -> np.ndarray:
 
     A text of fewer words is one run; one without words has none.
     """
-    hashes = word_hashes(words(text, lower=True))
-    if not len(hashes):
-        return hashes
-    return np.unique(windows(hashes, min(width, len(hashes))))
+    return shingle_sets([text], width)[0]
+
+
+def shingle_sets(texts: list[str | None], width: int = 4) -> list[np.ndarray]:
+    """The ``shingles`` of each text; all texts are hashed together, which short ones need to be quick."""
+    tokens = [words(text, lower=True) for text in texts]
+    hashes = word_hashes([token for own in tokens for token in own])
+    runs = windows(hashes, width)
+    out, end = [], 0
+    for own in tokens:
+        start, end = end, end + len(own)
+        if len(own) < width:
+            out.append(windows(hashes[start:end], len(own)) if own else hashes[:0])
+            continue
+        found = np.sort(runs[start : end - width + 1])
+        out.append(found[np.append(True, found[1:] != found[:-1])])
+    return out

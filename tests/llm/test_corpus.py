@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickyield.llm import fingerprints, language_model, lines, mixing, near_duplicates, packing, pages, queries, repeats, rules, token_files
-from clickyield.llm.text import windows
+from clickyield.llm.text import shingle_sets, shingles as text_shingles, windows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOC_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -278,6 +278,15 @@ def test_near_duplicates_match_plain_version(spark, folder, docs, block):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_signatures_do_not_depend_on_the_other_sets():
+    """Texts of 0, 1, 30 and 3,000 words, together and one by one."""
+    texts = [None, "a", " ".join(f"w{i}" for i in range(30)), "", " ".join(f"w{i * i % 997}" for i in range(3000)), "b c d e"]
+    sets = shingle_sets(texts)
+    assert [len(s) for s in sets] == [len(text_shingles(t)) for t in texts]
+    for text, own, signature in zip(texts, sets, near_duplicates.super_minhash(sets)):
+        assert (own == shingle_sets([text])[0]).all() and (signature == near_duplicates.super_minhash([own])[0]).all()
+
+
 def test_super_minhash_estimates_similarity():
     rng = np.random.default_rng(4)
     for n, share in ((20, 0.5), (400, 0.8), (5000, 0.3)):
@@ -286,7 +295,8 @@ def test_super_minhash_estimates_similarity():
             items = rng.integers(0, 1 << 63, 2 * n).astype(np.uint64)
             same = round(2 * share * n / (1 + share))
             a, b = items[:n], items[n - same : 2 * n - same]
-            found.append((near_duplicates.super_minhash(a) == near_duplicates.super_minhash(b)).mean())
+            one, other = near_duplicates.super_minhash([a, b])
+            found.append((one == other).mean())
         assert np.mean(found) == pytest.approx(same / (2 * n - same), abs=0.02)
 
 

@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline, one after the other."""
 
+import collections
 import os
 
 import corpus_pipeline
@@ -16,7 +17,17 @@ def test_stages_hand_on_documents(spark):
         counts.append(docs.count())
     assert counts[0] > counts[1] >= counts[2] > counts[3] > 0
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, base)
-    assert {r["doc_id"] for r in packed.select("doc_id").collect()} == {r["doc_id"] for r in docs.select("doc_id").collect()}
+    pieces = collections.defaultdict(lambda: collections.defaultdict(list))
+    for r in packed.collect():
+        pieces[r["doc_id"]][r["start_word"]].append((r["text"], r["n_words"]))
+        assert len(r["text"].split()) >= r["n_words"] > 0 and r["sequence"]
+    # A document taken twice has each of its pieces twice.
+    expected = collections.Counter((r["doc_id"], r["text"]) for r in docs.collect())
+    found = collections.Counter()
+    for doc_id, parts in pieces.items():
+        for copy in zip(*(parts[start] for start in sorted(parts))):
+            found[doc_id, "".join(text for text, _ in copy)] += 1
+    assert found == expected
 
 
 def test_stages_take_odd_rows(spark):
