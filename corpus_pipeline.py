@@ -26,7 +26,10 @@ def _restored(found: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop the documents that fail the base checks or a rule learned from the labels."""
+    """Drop the documents that fail the base checks or a rule learned from the labels.
+
+    NULL and empty texts have too few words and go.  Repeated rows stay or go together.
+    """
     learned = rules.fit_rules(docs, spark.read.parquet(f"{base}/labels.parquet"))
     return _restored(rules.judge(_narrow(docs, "doc_id", "text"), learned).where("kept"), docs, "doc_id", "text")
 
@@ -34,7 +37,7 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Remove line passages that came before; a document of which nothing is left goes.
 
-    ``n_chars`` is set to the length of the new text.
+    ``n_chars`` is set to the length of the new text.  NULL and empty texts have no lines and stay.
     """
     found = lines.dedupe_lines(_narrow(docs, "doc_id", "text")).where("n_removed = 0 or n_removed < n_lines")
     out = _restored(found, docs, "doc_id", "text")
@@ -47,19 +50,26 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
     Of rows that repeat doc_id and text one stays, also where the text is empty.
     """
     kept = near_duplicates.group_rows(docs, width=5).where("row = group").select(F.col("row").alias("_kept"))
-    keyed = docs.withColumn("_row", row_key())
-    return keyed.join(kept.hint("shuffle_hash"), F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    keyed = _narrow(docs, "doc_id", "text").withColumn("_row", row_key())
+    found = keyed.join(kept.hint("shuffle_hash"), F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"])
+    return _restored(found, docs, "doc_id", "text")
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Bring the sources to their target weights; a document taken twice is two rows."""
+    """Bring the sources to their target weights; a document taken twice is two rows.
+
+    A NULL source is one of its own.  NULL and empty texts weigh nothing.
+    """
     mixed = mixing.mix_sources(_narrow(docs, "doc_id", "text", "source"), queries.cycled_weights(docs)).where("copies > 0")
     return _restored(mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))), docs, "doc_id", "text", "source")
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Assign every word to a training sequence."""
-    return packing.pack(docs)
+    """Deal all texts out to training sequences: one row per piece, with its sequence, place and text.
+
+    NULL texts and those without words have no piece.  Repeated rows are packed apart.
+    """
+    return packing.with_texts(packing.pack(docs), docs)
 
 
 STAGES = [
