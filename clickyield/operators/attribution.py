@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyield.operators.numbering import Key, with_positions
@@ -187,6 +187,48 @@ def publisher_leaderboard(attributed: DataFrame) -> DataFrame:
     )
 
 
+def assisted_conversions(attributed: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+    """``media_bundle, clicks, converted, assisted`` per publisher app.
+
+    A click assists the conversions of other publisher apps that the same device
+    makes for the same advertised app up to ``days`` times 24 hours later;
+    ``assisted`` counts each conversion once per publisher app.  Clicks without
+    a time, an advertised app or a real device id (NULL, empty, or only zeros
+    and hyphens) take no part in that.
+
+    No click meets another.  With the running number of other apps'
+    conversions known at each click and at the end of its period, a click adds what
+    comes until its period ends or the publisher app's next click takes over.
+    """
+    clicks = attributed.groupBy("click_id", "device_id", "app_id", "media_bundle", F.unix_micros("ts").alias("at")).agg(
+        F.max((conversion_value() > 0).cast("long")).alias("converts")
+    )
+    clicks = materialize(clicks, "clicks")
+    journey, own = ["device_id", "app_id"], ["device_id", "app_id", "media_bundle"]
+    named = clicks.where("translate(device_id, '0-', '') != '' and app_id is not null and at is not null")
+    moments = named.groupBy(*own, "at").agg(F.sum("converts").alias("converts"))
+    period = days * 24 * 3600 * 1_000_000
+    ends = F.array(
+        F.struct(F.col("at").alias("time"), F.col("converts").alias("n"), F.lit(False).alias("over")),
+        F.struct((F.col("at") + period).alias("time"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("over")),
+    )
+    times = moments.select(*own, "at", F.explode(ends).alias("e")).select(*own, "at", "e.*")
+
+    def until(keys: Sequence[str]) -> Column:
+        return F.sum("n").over(Window.partitionBy(*keys).orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+
+    counted = times.select(*own, "at", "over", (until(journey) - until(own)).alias("others"))
+    periods = counted.groupBy(*own, "at").agg(
+        F.max(F.when(~F.col("over"), F.col("others"))).alias("before"), F.max(F.when(F.col("over"), F.col("others"))).alias("after")
+    )
+    following = F.lead("before").over(Window.partitionBy(*own).orderBy("at"))
+    assisted = periods.select("media_bundle", (F.least("after", following) - F.col("before")).alias("assisted"))
+    none = F.lit(0).cast("long")
+    parts = clicks.select("media_bundle", F.lit(1).cast("long").alias("clicks"), F.col("converts").alias("converted"), none.alias("assisted"))
+    parts = parts.unionByName(assisted.select("media_bundle", none.alias("clicks"), none.alias("converted"), "assisted"))
+    return parts.groupBy("media_bundle").agg(*[F.sum(c).alias(c) for c in ("clicks", "converted", "assisted")])
+
+
 def unattributed_callbacks(
     clicks: DataFrame,
     callbacks: DataFrame,

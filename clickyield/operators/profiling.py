@@ -81,18 +81,26 @@ def profile_values(
 def profile_cardinality(df: DataFrame, cols: Sequence[str], cap: int = 1000) -> DataFrame:
     """Distinct values per column, saturating at ``cap``.
 
-    Only the ``cap`` smallest distinct values of each column survive each
-    partition (a per-group limit Spark applies before the shuffle), so the
-    cost does not grow with a column's cardinality beyond the cap.
+    Sketches find the columns whose cardinality is well above the cap.  Only
+    the values of the others are compared, so a column of unique values is
+    never shuffled.
     """
-    long = unpivot_text(df, cols).distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    capped = long.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
-    counted = capped.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return names.join(counted, "column_name", "left").select(
-        "column_name", F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct")
-    )
+    # A sketch is off by 0.8 % as a rule, so a fifth above the cap is beyond doubt.
+    estimates = _estimates(df, cols)
+    few = [c for c in cols if estimates[c] < 1.2 * cap]
+    spark = df.sparkSession
+    full = spark.createDataFrame([(c, cap) for c in cols if c not in few], "column_name string, distinct long")
+    if not few:
+        return full
+    counted = unpivot_text(df, few).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"))
+    names = spark.createDataFrame([(c,) for c in few], "column_name string")
+    counts = F.least(F.coalesce("_n", F.lit(0)), F.lit(cap)).cast("long").alias("distinct")
+    return full.unionByName(names.join(counted, "column_name", "left").select("column_name", counts))
+
+
+def _estimates(df: DataFrame, cols: Sequence[str], lg_k: int = 14) -> dict[str, int]:
+    """Estimated distinct non-NULL values per column; one number each reaches the driver."""
+    return df.select(*[hll_estimate(F.col(c).cast("string"), lg_k).alias(c) for c in cols]).first().asDict()
 
 
 def hll_estimate(col: Column, lg_k: int = 14) -> Column:
@@ -109,9 +117,7 @@ def approx_cardinality(df: DataFrame, cols: Sequence[str], lg_k: int = 14, exact
     their values are few, so the partial aggregate keeps that shuffle small.
     Only one estimate per column reaches the driver.
     """
-    est = df.select(
-        *[hll_estimate(F.col(c).cast("string"), lg_k).alias(c) for c in cols]
-    ).first()
+    est = _estimates(df, cols, lg_k)
     small = [c for c in cols if est[c] < exact_below]
     rows = [(c, int(est[c])) for c in cols]
     spark = df.sparkSession

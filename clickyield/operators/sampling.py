@@ -7,10 +7,11 @@ partitioning or row order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickyield.operators.numbering import with_positions
+from clickyield.operators.numbering import bucket_column, with_positions
+from clickyield.session import materialize
 
 NEGATIVE_RATIO = 50
 
@@ -44,23 +45,37 @@ def cap_negatives(
     """Per training day keep every positive and the first ``ratio`` negatives
     per positive in ``order``; test rows stay whole.
 
-    Negatives are numbered by a distributed global numbering over
-    ``(day, order)``; a day's first number and its positive count are small
-    per-day tables.  No day is ever sorted inside one task.
+    Rows are filtered, not numbered: each day's last kept negative is looked for
+    first, from one narrow pass over ``order``.  Negatives that share its ``order`` stay too.
     """
-    train = df.where(F.col(split) == "train")
-    positives = train.where(F.col(label) == 1)
-    negatives = train.where(F.col(label) != 1)
-    per_day = positives.groupBy(day).agg(F.count(F.lit(1)).alias("_pos"))
-    numbered = with_positions(negatives, [day, order], name="_pos_all")
-    starts = numbered.groupBy(day).agg(F.min("_pos_all").alias("_start"))
-    kept_neg = (
-        numbered.join(F.broadcast(starts), day)
-        .join(F.broadcast(per_day), day)
-        .where(F.col("_pos_all") - F.col("_start") < F.col("_pos") * ratio)
-        .select(*df.columns)
+    one = F.col(label) == 1
+    limits = _last_negatives(df.where(F.col(split) == "train").select(day, order, one.alias("_one")), ratio, order, day)
+    # One row per day, which the calendar bounds.
+    near = df.join(F.broadcast(limits), day, "left")
+    return near.where((F.col(split) != "train") | one | (~one & (F.col(order) <= F.col("_last")))).select(*df.columns)
+
+
+def _last_negatives(rows: DataFrame, ratio: int, order: str, day: str) -> DataFrame:
+    """``day, _last``: the ``order`` of the last of each day's first ``ratio`` negatives per positive.
+
+    Both classes are counted per day and bucket of ``order``, and only the
+    bucket in which a day's negatives run out is sorted.
+    """
+    bucketed = rows.where("_one is not null").withColumn("_bucket", bucket_column(rows, [order]))
+    counts = bucketed.groupBy(day, "_bucket").agg(
+        F.count_if("_one").alias("_ones"), F.count_if(~F.col("_one")).alias("_others"), F.max(F.when(~F.col("_one"), F.col(order))).alias("_highest")
     )
-    return df.where(F.col(split) != "train").unionByName(positives).unionByName(kept_neg)
+    days = Window.partitionBy(day)
+    until = F.sum("_others").over(days.orderBy("_bucket"))
+    counts = counts.withColumn("_wanted", ratio * F.sum("_ones").over(days)).withColumn("_until", until)
+    counts = materialize(counts, "negative-counts")
+    whole = counts.where("_until <= _wanted").groupBy(day).agg(F.max("_highest").alias("_last"))
+    place = F.col("_wanted") - F.col("_until") + F.col("_others")
+    cut = counts.where((F.col("_until") > F.col("_wanted")) & (place > 0)).select(day, "_bucket", place.alias("_place"))
+    numbered = bucketed.where("not _one").join(F.broadcast(cut), [day, "_bucket"])
+    numbered = numbered.withColumn("_row", F.row_number().over(Window.partitionBy(day, "_bucket").orderBy(order)))
+    inside = numbered.where("_row = _place").select(day, F.col(order).alias("_last"))
+    return whole.unionByName(inside).groupBy(day).agg(F.max("_last").alias("_last"))
 
 
 def sample_negatives(df: DataFrame, rate: float, seed: int, key: Column, label: Column) -> DataFrame:

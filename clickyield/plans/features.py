@@ -387,6 +387,37 @@ CAPPED_CTE = """capped AS (
 NEGATIVE_CAPPING_SQL = f"{FEATURE_WITH}, {SPLIT_CTE}, {CAPPED_CTE} SELECT * FROM capped"
 
 
+DRIFT_FEATURES = [c for c in enrichment.FEATURE_COLUMNS if c != "convert"]
+CODE_FEATURES = ["app_plat", "con_type", "app_bundle", "mb_bundle"]
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each feature's distribution moved from the training days to the
+    next day, to look at before a model's scores there are trusted."""
+    return evaluation.feature_drift(sampling.temporal_split(click_feature_table(spark, base_dir)), DRIFT_FEATURES, CODE_FEATURES)
+
+
+FEATURE_DRIFT_SQL = f"""{FEATURE_WITH}, {SPLIT_CTE},
+names AS (SELECT unnest({DRIFT_FEATURES}) AS feature),
+long AS (
+  SELECT split, unnest({DRIFT_FEATURES}) AS feature, unnest([{', '.join(f'CAST({c} AS DOUBLE)' for c in DRIFT_FEATURES)}]) AS value FROM split),
+counts AS (
+  SELECT feature, value, count(*) FILTER (WHERE split = 'train') AS a, count(*) FILTER (WHERE split = 'test') AS b
+  FROM long WHERE value IS NOT NULL GROUP BY feature, value),
+totals AS (
+  SELECT feature, count(*) FILTER (WHERE split = 'train') AS train_rows, count(*) FILTER (WHERE split = 'test') AS test_rows,
+         avg(value) FILTER (WHERE split = 'train') AS train_mean, avg(value) FILTER (WHERE split = 'test') AS test_mean
+  FROM long WHERE value IS NOT NULL GROUP BY feature),
+shares AS (
+  SELECT feature, a / nullif(train_rows, 0) AS a, b / nullif(test_rows, 0) AS b,
+         sum(a) OVER w / nullif(train_rows, 0) AS up_to_a, sum(b) OVER w / nullif(test_rows, 0) AS up_to_b
+  FROM counts JOIN totals USING (feature) WINDOW w AS (PARTITION BY feature ORDER BY value)),
+moved AS (SELECT feature, sum(abs(a - b)) / 2 AS by_code, max(abs(up_to_a - up_to_b)) AS by_value FROM shares GROUP BY feature)
+SELECT feature, coalesce(train_rows, 0)::BIGINT AS train_rows, coalesce(test_rows, 0)::BIGINT AS test_rows, train_mean, test_mean,
+       CASE WHEN list_contains({CODE_FEATURES}, feature) THEN by_code ELSE by_value END AS distance
+FROM names LEFT JOIN totals USING (feature) LEFT JOIN moved USING (feature)"""
+
+
 def hour_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-hour slot of the click hour and its 12-slot one-hot."""
     f = click_feature_table(spark, base_dir)

@@ -228,3 +228,24 @@ SELECT ymd, campaign_id, count(DISTINCT click_id)::BIGINT AS clicks,
        sum(CASE WHEN revenue < 0 THEN revenue ELSE 0.0 END) AS reversals
 FROM attributed GROUP BY ymd, campaign_id
 """
+
+
+def assisted_conversions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publisher apps with the conversions that they prepared for others, so
+    that their traffic isn't judged by last clicks alone."""
+    return attr.assisted_conversions(attributed_rows(spark, base_dir))
+
+
+ASSISTED_CONVERSIONS_SQL = f"""
+WITH {ATTRIBUTION_CTE},
+k AS (SELECT click_id, device_id, app_id, media_bundle, ts, bool_or({CONVERTED}) AS converts FROM attributed GROUP BY ALL),
+assists AS (
+  SELECT DISTINCT a.media_bundle, c.click_id
+  FROM k a JOIN k c ON a.device_id = c.device_id AND a.app_id = c.app_id AND a.ts < c.ts AND c.ts <= a.ts + INTERVAL 360 HOUR
+  WHERE c.converts AND a.media_bundle IS DISTINCT FROM c.media_bundle AND translate(a.device_id, '0-', '') <> ''
+),
+n AS (SELECT media_bundle, count(*) AS assisted FROM assists GROUP BY media_bundle),
+t AS (SELECT media_bundle, count(*)::BIGINT AS clicks, count(*) FILTER (WHERE converts)::BIGINT AS converted FROM k GROUP BY media_bundle)
+SELECT t.media_bundle, clicks, converted, coalesce(assisted, 0)::BIGINT AS assisted
+FROM t LEFT JOIN n ON t.media_bundle IS NOT DISTINCT FROM n.media_bundle
+"""

@@ -1,13 +1,14 @@
 """Small hand-built cases with answers worked out from the definitions."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickyield.functions import encoders
-from clickyield.operators import affinity, attribution, cleaning, evaluation, history, sampling
+from clickyield.operators import affinity, attribution, cleaning, evaluation, history, profiling, sampling
 from clickyield.operators.numbering import Key, with_positions, with_prefix_sums
 from clickyield.schemas import AD_CALLBACKS, AD_CLICKS
 from clickyield.sources.export_text import read_delimited
@@ -154,6 +155,44 @@ def test_negative_capping_keeps_first_negatives(spark):
     assert kept.where("split = 'test'").count() == 5
 
 
+def test_negative_capping_with_many_buckets(spark):
+    rows = [(7 * i % 5000, D0 + dt.timedelta(days=i % 3), int(i % 3 < 2 and i % 500 < 2), "train") for i in range(5000)]
+    kept = sampling.cap_negatives(spark.createDataFrame(rows, "line_id long, ymd date, convert int, split string"), ratio=20)
+    expected = []
+    for day in {r[1] for r in rows}:
+        ones = [r[0] for r in rows if r[1] == day and r[2]]
+        expected += ones + sorted(r[0] for r in rows if r[1] == day and not r[2])[: 20 * len(ones)]
+    assert sorted(r.line_id for r in kept.collect()) == sorted(expected)
+
+
+def test_cardinality_saturates_at_the_cap(spark):
+    df = spark.range(5000).select("id", (F.col("id") % 50).alias("at_cap"), F.when(F.col("id") % 7 > 0, F.col("id") % 7).alias("few"), F.lit(1).alias("one"))
+    found = {r.column_name: r.distinct for r in profiling.profile_cardinality(df, df.columns, cap=50).collect()}
+    assert found == {"id": 50, "at_cap": 50, "few": 7, "one": 1}
+
+
+def test_drift_worked_example(spark):
+    rows = [("train", 1, 1), ("train", 2, 1), ("test", 2, 1), ("test", 3, 1), ("test", None, None)]
+    df = spark.createDataFrame(rows, "split string, a int, same int").withColumn("code", F.col("a")).withColumn("none", F.lit(None).cast("int"))
+    found = {r.feature: tuple(r)[1:] for r in evaluation.feature_drift(df, ["a", "same", "code", "none"], ["code"]).collect()}
+    assert found == {"a": (2, 2, 1.5, 2.5, 0.5), "same": (2, 2, 1.0, 1.0, 0.0), "code": (2, 2, 1.5, 2.5, 0.5), "none": (0, 0, None, None, None)}
+
+
+def test_assisted_conversions_match_comparing_all_pairs(spark):
+    rng = random.Random(4)
+    hours = [rng.randrange(0, 1000) for _ in range(400)]
+    rows = [
+        (str(i), rng.choice(["d1", "d2", "00-00", "", None]), rng.choice(["x", "y", None]), rng.choice(["a", "b", "c", None]), dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), rng.choice([1, 0, None]), None)
+        for i, h in enumerate(hours)
+    ]
+    df = spark.createDataFrame(rows, "click_id string, device_id string, app_id string, media_bundle string, ts timestamp, install_conversion int, event_conversion int")
+    named = [r for r in rows if r[1] in ("d1", "d2") and r[2]]
+    assists = {(a[3], c[0]) for a in named for c in named if c[5] and a[1:3] == c[1:3] and a[3] != c[3] and dt.timedelta(0) < c[4] - a[4] <= dt.timedelta(days=15)}
+    found = {r.media_bundle: (r.clicks, r.converted, r.assisted) for r in attribution.assisted_conversions(df).collect()}
+    of = lambda b: [r for r in rows if r[3] == b]
+    assert found == {b: (len(of(b)), sum(r[5] or 0 for r in of(b)), sum(x == b for x, _ in assists)) for b in ("a", "b", "c", None)}
+
+
 def test_evaluation_worked_example(spark):
     scored = spark.createDataFrame([(0.9, 1), (0.8, 0), (0.7, 1), (0.1, 0)], "p double, label int")
     rep = evaluation.classification_report(scored, 0.8).first()
