@@ -330,6 +330,8 @@ def test_pages(spark):
         ('<dl><dt class="ad">Buy<dd>One</dl><table><tr class="ad"><td>Buy<tr><td class="ad">now<td>Two<tfoot class="ad"><td>Buy</table>Three', "One Two Three"),
         ('<div class="big ad">Buy <div>now</div> or never</div></div>One<span class="share">Send <span>it</span> on</span><hr>Two', "One Two"),
         ('<p class="ad">Buy<hr>One<p>Two <b>and<p>three</b> four', "One Two and three four"),
+        ('<div class="notice">Moved</div><div role="banner">Site</div>One<div class="related">More</div>', "One"),
+        ('<h2 id="comments-on-method">One</h2>Two<div class="comment-body">Nice</div><div id="comments"><p>Me too</div><div id="respond">Reply</div>', "One Two"),
     ],
 )
 def test_article_text_stays(inside, expected):
