@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickyield.models import networks
-from clickyield.operators import embedding, sampling
+from clickyield.operators import embedding, sampling, similarity
 from clickyield.plans import embedding_jobs
 from clickyield.session import materialize
 
@@ -213,3 +213,47 @@ def test_epoch_batches(spark):
         shared = [(i, place[row]) for i, row in enumerate(order) if row in place]
         assert len(set(order)) == 1000 and abs(np.corrcoef(np.array(shared).T)[0, 1]) < 5 / np.sqrt(len(shared))
     assert sampling.epoch_batches(rows.limit(0), "row_id", 3, 50, 1).collect() == []
+
+
+def _check_neighbours(found, ids, x, k):
+    """Every row has k others in falling order, with their real cosines; returns the share that belongs there."""
+    length = np.linalg.norm(x, axis=1)
+    cosines = x @ x.T / (np.outer(length, length) + 1e-8)
+    np.fill_diagonal(cosines, -np.inf)
+    at = {row_id: i for i, row_id in enumerate(ids)}
+    least = np.sort(cosines, axis=1)[:, -k]
+    by_row = {}
+    for r in sorted(found, key=lambda r: (r.row_id, r.rank)):
+        by_row.setdefault(r.row_id, []).append(r)
+    assert set(by_row) == set(at)
+    right = 0
+    for row_id, rows in by_row.items():
+        others = [at[r.similar_id] for r in rows]
+        assert [r.rank for r in rows] == list(range(1, k + 1)) and len(set(others)) == k and at[row_id] not in others
+        assert np.allclose([r.cosine for r in rows], cosines[at[row_id], others], atol=1e-9)
+        order = [(-r.cosine, r.similar_id) for r in rows]
+        assert order == sorted(order)
+        right += (cosines[at[row_id], others] >= least[at[row_id]] - 1e-9).sum()
+    return right / (k * len(ids))
+
+
+def test_similar_rows_match_comparing_all(spark, loaded):
+    rows = embedding.standardize(loaded)
+    ids, x = _matrix(rows)
+    assert _check_neighbours(similarity.similar_rows(rows).collect(), ids, x, 10) >= 0.9
+
+
+def test_similar_rows_with_copies_and_small_blocks(spark):
+    """Vectors made up for the test: a third are copies of one, and some are zero."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(900, 6)) + 3 * rng.integers(0, 3, (900, 1))
+    x[::3], x[1:20:3] = x[0], 0
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "row_id long, features array<double>")
+    assert _check_neighbours(similarity.similar_rows(df, k=5, block=20).collect(), range(900), x, 5) >= 0.9
+
+
+@pytest.mark.parametrize("n", [0, 1, 4])
+def test_similar_rows_of_small_tables(spark, n):
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(n)], "row_id long, features array<double>")
+    found = similarity.similar_rows(df).collect()
+    assert sorted((r.row_id, r.similar_id) for r in found) == [(i, j) for i in range(n) for j in range(n) if i != j]
