@@ -22,9 +22,13 @@ def _col(c: Column | str) -> Column:
 
 
 def binarize(c: Column | str) -> Column:
-    """1 when the value is above 0, else 0; NULL gives 0."""
+    """1 when the value is above 0, else 0; NULL gives 0.
+
+    Text counts by the number it holds; other text gives 1, and empty text 0.
+    """
     c = _col(c)
-    return F.when(c > 0, F.lit(1)).otherwise(F.lit(0))
+    number = c.try_cast("double")
+    return F.when((number > 0) | (number.isNull() & (c.cast("string") != "")), F.lit(1)).otherwise(F.lit(0))
 
 
 def one_hot(slot: Column | str, width: int) -> Column:

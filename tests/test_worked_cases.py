@@ -146,6 +146,11 @@ def test_encoders_worked_values(spark):
     assert [r.s for r in c.select(encoders.index_with_other("c", [0, 2, 6]).alias("s")).collect()] == [0, 1, 2, 3, 3]
 
 
+def test_flags_of_numbers_and_text(spark):
+    df = spark.createDataFrame([(2, "2"), (0, "0"), (-1, "-1.5"), (None, None), (1, "wifi"), (0, "")], "n int, s string")
+    assert [tuple(r) for r in df.select(encoders.binarize("n"), encoders.binarize("s")).collect()] == [(1, 1), (0, 0), (0, 0), (0, 0), (1, 1), (0, 0)]
+
+
 def test_negative_capping_keeps_first_negatives(spark):
     rows = [(i, D0, 1 if i < 2 else 0, "train") for i in range(152)] + [(1000 + i, D0 + dt.timedelta(days=1), 0, "test") for i in range(5)]
     df = spark.createDataFrame(rows, "line_id long, ymd date, convert int, split string")
