@@ -3,6 +3,7 @@
 Both read the raw tables under ``base_dir`` as streaming sources (a landing
 folder would hold one file per day instead), keep their progress and state
 in a checkpoint under the shared folder, and return the resulting table.
+A table may be one file or a folder of files.
 """
 
 from __future__ import annotations
@@ -15,17 +16,20 @@ from clickyield.session import scratch_path
 from clickyield.streaming import attribution_stream, dimension_stream
 
 
+def _arrivals(base_dir: str, name: str) -> str:
+    """A pattern that matches just the raw table: a stream reads single files by pattern only."""
+    return f"{base_dir.rstrip('/')}/{name}[.]parquet"
+
+
 def callback_stream_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Callbacks attributed to clicks as both streams arrive; ends with the
     rows of the batch attribution."""
     return attribution_stream.run(
         spark,
-        base_dir,
-        base_dir,
+        _arrivals(base_dir, "ad_clicks"),
+        _arrivals(base_dir, "ad_callbacks"),
         scratch_path(spark, "stream_attributed"),
         scratch_path(spark, "stream_attributed_checkpoint"),
-        click_glob="ad_clicks.parquet",
-        callback_glob="ad_callbacks.parquet",
     )
 
 
@@ -39,10 +43,9 @@ def click_stream_dimension_counts(spark: SparkSession, base_dir: str) -> DataFra
     """Daily distinct-click counts per dimension value, kept from the click stream."""
     return dimension_stream.run(
         spark,
-        base_dir,
+        _arrivals(base_dir, "ad_clicks"),
         scratch_path(spark, "stream_dimension_counts"),
         scratch_path(spark, "stream_dimension_checkpoint"),
-        click_glob="ad_clicks.parquet",
     )
 
 

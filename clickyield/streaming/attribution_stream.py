@@ -40,11 +40,9 @@ OUTPUT_SCHEMA = (
 )
 
 
-def read_stream(spark: SparkSession, folder: str, schema, name_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet folder read as a stream with a declared schema."""
+def read_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet folder, or what a path pattern matches, read as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -119,19 +117,17 @@ def run(
     callback_folder: str,
     out_path: str,
     checkpoint: str,
-    click_glob: str | None = None,
-    callback_glob: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Consume what both folders hold by now, and return the attributed rows.
 
     Run it again when more files have come: it goes on from the checkpoint.
     """
-    clicks = read_stream(spark, click_folder, AD_CLICKS, click_glob, files_per_batch)
-    callbacks = read_stream(spark, callback_folder, AD_CALLBACKS, callback_glob, files_per_batch)
+    clicks = read_stream(spark, click_folder, AD_CLICKS, files_per_batch)
+    callbacks = read_stream(spark, callback_folder, AD_CALLBACKS, files_per_batch)
     query = start(clicks, callbacks, out_path, checkpoint)
     query.awaitTermination()
-    batch_clicks = spark.read.schema(AD_CLICKS).option("pathGlobFilter", click_glob or "*").parquet(click_folder)
+    batch_clicks = spark.read.schema(AD_CLICKS).parquet(click_folder)
     # The folder is read through the stream's own log, which lists each finished batch once.
     written = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{out_path}/stream")
     return written.unionByName(waiting_clicks(batch_clicks, written))

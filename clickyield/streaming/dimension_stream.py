@@ -58,8 +58,7 @@ def current_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return versions.groupBy("ymd", "dim", "value").agg(latest.cast("long").alias("requests"))
 
 
-def run(spark: SparkSession, click_folder: str, out_path: str, checkpoint: str, click_glob: str | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
-    clicks = read_stream(spark, click_folder, AD_CLICKS, click_glob, files_per_batch)
+def run(spark: SparkSession, click_folder: str, out_path: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    clicks = read_stream(spark, click_folder, AD_CLICKS, files_per_batch)
     start(clicks, out_path, checkpoint).awaitTermination()
     return current_counts(spark, out_path)

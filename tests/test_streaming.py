@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from clickyield.operators import attribution
+from clickyield.plans import stream_jobs
 from clickyield.schemas import AD_CALLBACKS, AD_CLICKS
 from clickyield.sources.tables import read_table
 from clickyield.streaming import attribution_stream, dimension_stream
@@ -84,3 +85,12 @@ def test_stream_dimension_counts_equal_batch(spark, tmp_path):
         .agg(F.count(F.lit(1)).alias("requests"))
     )
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.select("ymd", "dim", "value", "requests").collect()))
+
+
+def test_stream_jobs_read_tables_of_many_files(spark, tmp_path):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ("ad_clicks", "ad_callbacks"):
+        read_table(spark, base, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (stream_jobs.callback_stream_attribution, stream_jobs.click_stream_dimension_counts):
+        one, many = (Counter(map(tuple, job(spark, str(folder)).collect())) for folder in (base, tmp_path))
+        assert one and one == many
