@@ -15,6 +15,9 @@ added to the table when it is read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,17 +86,34 @@ def attributed_stream(clicks: DataFrame, callbacks: DataFrame, horizon: int = HO
     return c.join(b, cond, "leftOuter").select(*OUTPUT_COLUMNS)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in no more partitions than there are cores.
+
+    Every micro-batch commits a file per partition and store, which takes longer than a
+    day's rows do.  A stream keeps the number that it first started with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start(clicks: DataFrame, callbacks: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Append finished attributed rows to ``out_path/stream`` until the input is consumed."""
-    return (
+    writer = (
         attributed_stream(clicks, callbacks)
         .writeStream.format("parquet")
         .option("path", f"{out_path}/stream")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    with state_partitions(clicks.sparkSession):
+        return writer.start()
 
 
 def waiting_clicks(clicks: DataFrame, written: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyield.schemas import AD_CLICKS, STAT_DIMENSIONS
-from clickyield.streaming.attribution_stream import read_stream
+from clickyield.streaming.attribution_stream import read_stream, state_partitions
 
 
 def counts_stream(clicks: DataFrame) -> DataFrame:
@@ -41,14 +41,15 @@ def start(clicks: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
             .parquet(f"{out_path}/batch_id={batch_id}")
         )
 
-    return (
+    writer = (
         counts_stream(clicks)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
-        .start()
     )
+    with state_partitions(clicks.sparkSession):
+        return writer.start()
 
 
 def current_counts(spark: SparkSession, out_path: str) -> DataFrame:

@@ -94,3 +94,19 @@ def test_stream_jobs_read_tables_of_many_files(spark, tmp_path):
     for job in (stream_jobs.callback_stream_attribution, stream_jobs.click_stream_dimension_counts):
         one, many = (Counter(map(tuple, job(spark, str(folder)).collect())) for folder in (base, tmp_path))
         assert one and one == many
+
+
+def test_streams_keep_their_state_in_few_partitions(spark, tmp_path):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    read_table(spark, base, "ad_clicks").write.parquet(str(tmp_path / "clicks"))
+    clicks = attribution_stream.read_stream(spark, str(tmp_path / "clicks"), AD_CLICKS)
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(4 * cores))
+    try:
+        query = dimension_stream.start(clicks, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        query.awaitTermination()
+        assert spark.conf.get(key) == str(4 * cores)
+    finally:
+        spark.conf.set(key, before)
+    assert {s["numShufflePartitions"] for s in query.lastProgress["stateOperators"]} == {cores}
