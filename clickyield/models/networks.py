@@ -59,19 +59,23 @@ def unpack(blob: bytes) -> dict:
 
 
 class Adam:
-    def __init__(self, params: dict, lr: float = LEARNING_RATE, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-8):
+    """Every step has gradients of the same weights, which are updated as one vector: a call for each would take longer than the arithmetic."""
+
+    def __init__(self, lr: float = LEARNING_RATE, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-8):
         self.lr, self.b1, self.b2, self.eps, self.t = lr, b1, b2, eps, 0
-        self.m = {k: np.zeros_like(v) for k, v in params.items()}
-        self.v = {k: np.zeros_like(v) for k, v in params.items()}
+        self.m = self.v = 0.0
 
     def step(self, params: dict, grads: dict) -> None:
         self.t += 1
-        for k, g in grads.items():
-            self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * g
-            self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * g * g
-            mh = self.m[k] / (1 - self.b1**self.t)
-            vh = self.v[k] / (1 - self.b2**self.t)
-            params[k] -= self.lr * mh / (np.sqrt(vh) + self.eps)
+        g = np.concatenate([x.ravel() for x in grads.values()])
+        self.m = self.b1 * self.m + (1 - self.b1) * g
+        self.v = self.b2 * self.v + (1 - self.b2) * g * g
+        mh = self.m / (1 - self.b1**self.t)
+        vh = self.v / (1 - self.b2**self.t)
+        change, at = self.lr * mh / (np.sqrt(vh) + self.eps), 0
+        for k, x in grads.items():
+            params[k] -= change[at : at + x.size].reshape(x.shape)
+            at += x.size
 
 
 # ---------------------------------------------------------------------------
@@ -105,18 +109,23 @@ def init_autoencoder(dim: int, layers: int = 3, ratio: float = 0.5, seed: int =
 
 
 def _n_layers(p: dict, side: str) -> int:
-    return sum(1 for k in p if k.startswith(side) and k.endswith("_W") and k[1:-2].isdigit())
+    n = 0
+    while f"{side}{n}_W" in p:
+        n += 1
+    return n
 
 
 def _bn_forward(x, p, name, train):
     if train:
-        mu, var = x.mean(0), x.var(0)
+        mu = x.sum(0) / len(x)
+        centred = x - mu
+        var = (centred * centred).sum(0) / len(x)
         p[f"{name}_rm"] = BN_MOMENTUM * p[f"{name}_rm"] + (1 - BN_MOMENTUM) * mu
         p[f"{name}_rv"] = BN_MOMENTUM * p[f"{name}_rv"] + (1 - BN_MOMENTUM) * var
     else:
-        mu, var = p[f"{name}_rm"], p[f"{name}_rv"]
+        centred, var = x - p[f"{name}_rm"], p[f"{name}_rv"]
     inv = 1.0 / np.sqrt(var + BN_EPS)
-    xhat = (x - mu) * inv
+    xhat = centred * inv
     return p[f"{name}_g"] * xhat + p[f"{name}_beta"], (xhat, inv)
 
 
@@ -377,7 +386,7 @@ def _train_round(shards: DataFrame, blob: bytes, kind: str, epoch: int, trainabl
             x = _matrix(batches, "x")
             lab = np.concatenate([b.column("label").to_numpy(zero_copy_only=False) for b in batches]) if batches else np.zeros(0)
             n = len(x)
-        opt = Adam({k: p[k] for k in trainable})
+        opt = Adam()
         order = rng.permutation(n)
         total = 0.0
         steps = 0

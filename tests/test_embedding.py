@@ -257,3 +257,18 @@ def test_similar_rows_of_small_tables(spark, n):
     df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(n)], "row_id long, features array<double>")
     found = similarity.similar_rows(df).collect()
     assert sorted((r.row_id, r.similar_id) for r in found) == [(i, j) for i in range(n) for j in range(n) if i != j]
+
+
+def test_adam_updates_each_weight_by_the_written_rule():
+    rng = np.random.default_rng(1)
+    shapes = {"W": (3, 2), "b": (2,)}
+    params = {k: rng.normal(size=s) for k, s in shapes.items()}
+    want, m, v = {k: x.copy() for k, x in params.items()}, dict.fromkeys(shapes, 0.0), dict.fromkeys(shapes, 0.0)
+    adam = networks.Adam(lr=0.1)
+    for t in (1, 2, 3):
+        grads = {k: rng.normal(size=s) for k, s in shapes.items()}
+        adam.step(params, grads)
+        for k, g in grads.items():
+            m[k], v[k] = 0.9 * m[k] + 0.1 * g, 0.999 * v[k] + 0.001 * g * g
+            want[k] -= 0.1 * (m[k] / (1 - 0.9**t)) / (np.sqrt(v[k] / (1 - 0.999**t)) + 1e-8)
+    assert all(np.allclose(params[k], want[k], rtol=1e-9) for k in shapes)
