@@ -252,6 +252,23 @@ def test_similar_rows_with_copies_and_small_blocks(spark):
     assert _check_neighbours(similarity.similar_rows(df, k=5, block=20).collect(), range(900), x, 5) >= 0.9
 
 
+def test_similar_rows_compare_a_bounded_share(spark, monkeypatch):
+    """Vectors made up for the test: with four times the rows, each searches about as many rows as before."""
+    rng, searched = np.random.default_rng(5), []
+    search = similarity._search
+
+    def counted(members, wanted, *rest):
+        sizes = {r["cell"]: r["count"] for r in members.groupBy("cell").count().collect()}
+        searched.append(sum(sizes[r["cell"]] * r["count"] for r in wanted.groupBy("cell").count().collect()))
+        return search(members, wanted, *rest)
+
+    monkeypatch.setattr(similarity, "_search", counted)
+    for n in (2000, 8000):
+        df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rng.normal(size=(n, 3)))], "row_id long, features array<double>")
+        similarity.similar_rows(df, block=200).count()
+    assert searched[1] / 8000 < 1.5 * searched[0] / 2000
+
+
 @pytest.mark.parametrize("n", [0, 1, 4])
 def test_similar_rows_of_small_tables(spark, n):
     df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(n)], "row_id long, features array<double>")
