@@ -340,6 +340,14 @@ def test_article_text_stays(inside, expected):
     assert article and " ".join(lines) == expected
 
 
+def test_doubtful_parts_of_articles_go_if_the_nearest_page_has_them(spark):
+    """Pages made up for the test: a repeated advert, and a section whose name has the same words as one."""
+    page = '<article><p>Dear reader<p>{0}<div class="promo-box"><p>Buy<p>now</div><section id="discussion"><h2>Discussion</h2>On {0}</section></article>'
+    rows = [(i, f"http://a.example/x/{i}", page.format(text)) for i, text in enumerate(["One", "Two"])]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r["text"].split("\n\n") for r in found) == [["Dear reader", text, "Discussion", f"On {text}"] for text in ("One", "Two")]
+
+
 def test_copied_pages_keep_their_text(spark):
     """Pages made up for the test: copies side by side are compared with the next page that differs."""
     plain = "<body><div>Site name</div><p>{}</p><div>All rights</div>"
