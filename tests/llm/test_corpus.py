@@ -6,9 +6,11 @@ import itertools
 import math
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +148,17 @@ def test_packing_keeps_words_and_conflicts(spark, folder, docs):
     assert not found.fillna("none").duplicated(["sequence", "source"]).any()
 
 
+def test_packing_counts_words_of_one_text_at_a_time():
+    """Memory doesn't grow with the texts of a batch."""
+    texts = pd.Series([" ".join(f"word{i}" for i in range(n, n + 300)) for n in range(500)] + [None, " "])
+    tracemalloc.start()
+    found = packing._measure.__wrapped__(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["words"].tolist() == [300] * 500 + [0, 0]
+    assert peak < 500_000
+
+
 def test_packing_parts_near_duplicates(spark, tmp_path):
     """Texts made up for the test: near copies of different sources would fit into one sequence."""
     text = [f"w{i}" for i in range(100)]
